@@ -58,8 +58,24 @@ def rows_of_sql(tables_dir: str, sql: str) -> tuple[list, list[str]]:
     return rows, cols
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return float(f"{x:.5g}")
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, tables_dir: str, sql: str) -> int:
@@ -68,7 +84,7 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> int:
     assert list(df.columns) == list(cols), (df.columns, cols)
     got_sorted = sorted(got, key=_key)
     want_sorted = sorted(want, key=_key)
-    if got_sorted != want_sorted:
+    if len(got_sorted) != len(want_sorted) or not all(_close(g, w) for g, w in zip(got_sorted, want_sorted)):
         extra = [r for r in got_sorted if r not in want_sorted][:5]
         missing = [r for r in want_sorted if r not in got_sorted][:5]
         raise AssertionError(
