@@ -33,3 +33,18 @@ def bounded_broadcast(max_rows: int = BROADCAST_MAX_ROWS, **lookups: DataFrame)
     return {
         name: (F.broadcast(df) if sizes[name] <= max_rows else df) for name, df in lookups.items()
     }
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks before a fan-out.
+
+    A table stored as a few large row groups scans as a few tasks, and every row the
+    fan-out derives from it would stay in those tasks. Only such inputs are
+    redistributed (round-robin); a scan that already has enough splits, as any large
+    table does, is returned unchanged and costs no shuffle.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

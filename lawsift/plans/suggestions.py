@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from lawsift.operators import law_index as L
 from lawsift.operators import suggestions as S
-from lawsift.operators.common import bounded_broadcast
+from lawsift.operators.common import bounded_broadcast, spread
 from lawsift.session import run_dir
 from lawsift.sources import sinks
 from lawsift.sources.tables import load_suggestion_lookups, read_table
@@ -53,8 +53,13 @@ def law_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "law_documents")
 
 
+def _fanout_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Law documents spread over the cluster before headings multiply them."""
+    return spread(law_documents(spark, tables_dir))
+
+
 def _headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.heading_rows(law_documents(spark, tables_dir))
+    return S.heading_rows(_fanout_documents(spark, tables_dir))
 
 
 def heading_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def _phrases(
     spark: SparkSession, tables_dir: str, suggestion_type: int = S.DEFAULT_SUGGESTION_TYPE, docs: DataFrame | None = None
 ) -> DataFrame:
     lk = lookups(spark, tables_dir)
-    docs = law_documents(spark, tables_dir) if docs is None else docs
+    docs = _fanout_documents(spark, tables_dir) if docs is None else spread(docs)
     variants = S.numbering_variants(S.heading_rows(docs), lk.numerals)
     named = S.rendered_doc_names(S.weighted_headings(variants, lk.weights), lk.templates, suggestion_type)
     return S.phrase_expansions(named, lk.dictionary)

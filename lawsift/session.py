@@ -47,7 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
         # folder on this machine serves the same purpose.
         path = tempfile.mkdtemp(prefix="lawsift-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

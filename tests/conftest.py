@@ -23,13 +23,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.sql.ansi.enabled": "true",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="lawsift-tests-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="lawsift-tests-")
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
     session.stop()
 
