@@ -80,24 +80,41 @@ def build_fragment(title, body, num) -> F.Column:
     return F.concat_ws("", mark_title(title, num), body)
 
 
-def start_text(roots: DataFrame) -> F.Column:
-    return F.coalesce(roots["xml_content"], roots["content"])
-
-
 def _root_keys(roots: DataFrame) -> DataFrame:
     return roots.select(F.col("module_id").alias("module_from"), F.col("id").alias("id_from"))
 
 
-def _part_texts(parts: DataFrame) -> DataFrame:
-    return resolved_parts(parts).select(
+def _part_texts(parts: DataFrame, with_validity: bool = False) -> DataFrame:
+    """Part texts keyed as link targets, optionally with their two validity flags.
+
+    A fragment is the part's marked title plus its body, or the body alone when the
+    slot is null. The marker is well-formed whatever the slot number, so each part is
+    checked twice (titled, plain) instead of once per link path that reaches it: hub
+    parts reached by many links are parsed once.
+    """
+    texts = resolved_parts(parts).select(
         F.col("module_id").alias("module_to"), F.col("id").alias("id_to"), "body", "title"
     )
+    if with_validity:
+        texts = texts.withColumn(
+            "_ok_titled", XML.well_formed(build_fragment(F.col("title"), F.col("body"), F.lit(0)))
+        ).withColumn("_ok_plain", XML.well_formed(F.coalesce(F.col("body"), F.lit(""))))
+    return texts
 
 
-def child_fragments(eligible: DataFrame, roots: DataFrame, parts: DataFrame) -> DataFrame:
+def _validity(with_validity: bool) -> list:
+    if not with_validity:
+        return []
+    ok = F.when(F.col("num").isNull(), F.col("_ok_plain")).otherwise(F.col("_ok_titled"))
+    return [ok.alias("well_formed")]
+
+
+def child_fragments(
+    eligible: DataFrame, roots: DataFrame, parts: DataFrame, with_validity: bool = False
+) -> DataFrame:
     """First hop: every eligible link from an article to an existing part, with its text."""
     first = eligible.join(_root_keys(roots), ["module_from", "id_from"], "left_semi")
-    joined = first.join(_part_texts(parts), ["module_to", "id_to"])
+    joined = first.join(_part_texts(parts, with_validity), ["module_to", "id_to"])
     return joined.select(
         F.col("module_from").alias("module_id"),
         F.col("id_from").alias("id"),
@@ -106,10 +123,13 @@ def child_fragments(eligible: DataFrame, roots: DataFrame, parts: DataFrame) ->
         "module_to",
         "id_to",
         build_fragment(F.col("title"), F.col("body"), F.col("num")).alias("fragment"),
+        *_validity(with_validity),
     )
 
 
-def grandchild_fragments(eligible: DataFrame, roots: DataFrame, parts: DataFrame) -> DataFrame:
+def grandchild_fragments(
+    eligible: DataFrame, roots: DataFrame, parts: DataFrame, with_validity: bool = False
+) -> DataFrame:
     """Second hop: article -> any node -> existing part, placed at the second link's slot.
 
     No cycle check and no de-duplication: two paths give two fragments. The middle
@@ -134,7 +154,7 @@ def grandchild_fragments(eligible: DataFrame, roots: DataFrame, parts: DataFrame
         "id_to",
     )
     paths = first.join(second, ["mid_module", "mid_id"])
-    joined = paths.join(_part_texts(parts), ["module_to", "id_to"])
+    joined = paths.join(_part_texts(parts, with_validity), ["module_to", "id_to"])
     return joined.select(
         "module_id",
         "id",
@@ -144,11 +164,13 @@ def grandchild_fragments(eligible: DataFrame, roots: DataFrame, parts: DataFrame
         "module_to",
         "id_to",
         build_fragment(F.col("title"), F.col("body"), F.col("num")).alias("fragment"),
+        *_validity(with_validity),
     )
 
 
 def all_fragments(children: DataFrame, grandchildren: DataFrame) -> DataFrame:
     """Both hops in one frame, tagged with their level (1 or 2)."""
+    extra = ["well_formed"] if "well_formed" in children.columns else []
     first = children.select(
         "module_id",
         "id",
@@ -159,9 +181,19 @@ def all_fragments(children: DataFrame, grandchildren: DataFrame) -> DataFrame:
         "module_to",
         "id_to",
         "fragment",
+        *extra,
     )
     second = grandchildren.select(
-        "module_id", "id", F.lit(2).alias("level"), "first_link_id", "link_id", "num", "module_to", "id_to", "fragment"
+        "module_id",
+        "id",
+        F.lit(2).alias("level"),
+        "first_link_id",
+        "link_id",
+        "num",
+        "module_to",
+        "id_to",
+        "fragment",
+        *extra,
     )
     return first.unionByName(second)
 
@@ -211,6 +243,9 @@ def dangling_links(eligible: DataFrame, roots: DataFrame, parts: DataFrame) -> D
 
 
 def with_fragment_validity(fragments: DataFrame) -> DataFrame:
+    """Fragments with a ``well_formed`` flag (kept if the fragments already carry one)."""
+    if "well_formed" in fragments.columns:
+        return fragments
     return fragments.withColumn("well_formed", XML.well_formed(F.col("fragment")))
 
 

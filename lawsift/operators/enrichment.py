@@ -49,6 +49,10 @@ def first_stat_per_pub(stats: DataFrame, pubs: DataFrame) -> DataFrame:
     )
 
 
+# Publication lists up to this size are pivoted into columns; longer ones use map lookups.
+PIVOT_MAX_PUBS = 10_000
+
+
 def max_pub_id(pubs: DataFrame) -> int:
     """Largest publication id over all publications (one tiny aggregate)."""
     row = pubs.agg(F.max("pub_id").alias("w")).collect()[0]
@@ -59,8 +63,20 @@ def max_pub_id(pubs: DataFrame) -> int:
     return int(row["w"])
 
 
+def listed_pub_ids(pubs: DataFrame, max_pubs: int = PIVOT_MAX_PUBS) -> list[int] | None:
+    """Distinct publication ids when there are at most ``max_pubs`` of them, else None."""
+    ids = pubs.select("pub_id").distinct().limit(max_pubs + 1).collect()
+    if len(ids) > max_pubs:
+        return None
+    return sorted(r["pub_id"] for r in ids)
+
+
 def popularity_vectors(first_stats: DataFrame, width: int) -> DataFrame:
-    """Dense ``array<double>`` per document: element i is the popularity of publication i."""
+    """Dense ``array<double>`` per document: element i is the popularity of publication i.
+
+    General form for any number of publications: a per-document map, read at every
+    index. ``pivot_popularity_vectors`` is the faster form for bounded publication lists.
+    """
     by_doc = first_stats.groupBy(*DOCUMENT_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("pub_id", "popular"))).alias("_by_pub")
     )
@@ -72,14 +88,34 @@ def popularity_vectors(first_stats: DataFrame, width: int) -> DataFrame:
     )
 
 
+def pivot_popularity_vectors(stats: DataFrame, pub_ids: list[int], width: int) -> DataFrame:
+    """Dense vectors by pivoting the first statistic of each listed publication into columns.
+
+    ``stats`` are raw rows of one language. The pivot aggregates (document, publication)
+    with ``min_by(popular, ord)`` and then spreads publications into columns per
+    document; unlisted indexes are null.
+    """
+    pivoted = stats.groupBy(*DOCUMENT_KEY).pivot("pub_id", pub_ids).agg(F.min_by("popular", "ord"))
+    listed = set(pub_ids)
+    cells = [
+        F.col(f"`{i}`") if i in listed else F.lit(None).cast("double") for i in range(width)
+    ]
+    return pivoted.select(*DOCUMENT_KEY, F.array(*cells).cast("array<double>").alias(POPULARITY_ATTRIBUTE))
+
+
 def pub_popularity_enricher(stats: DataFrame, pubs: DataFrame) -> Enricher:
     """Enricher that sets ``pub_popular`` for the language it is given."""
 
     def enrich_step(docs: DataFrame, language: str) -> DataFrame:
         require_columns(docs)
         width = max_pub_id(pubs) + 1
-        firsts = first_stat_per_pub(stats.where(F.col("language") == F.lit(language)), pubs)
-        vectors = popularity_vectors(firsts, width)
+        in_language = stats.where(F.col("language") == F.lit(language))
+        pub_ids = listed_pub_ids(pubs)
+        if pub_ids is not None:
+            listed = in_language.join(pubs.select("pub_id"), "pub_id", "left_semi")
+            vectors = pivot_popularity_vectors(listed, pub_ids, width)
+        else:
+            vectors = popularity_vectors(first_stat_per_pub(in_language, pubs), width)
         empty = F.array_repeat(F.lit(None).cast("double"), width)
         base = docs.drop(POPULARITY_ATTRIBUTE) if POPULARITY_ATTRIBUTE in docs.columns else docs
         return base.join(vectors, DOCUMENT_KEY, "left").withColumn(

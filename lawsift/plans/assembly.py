@@ -24,15 +24,16 @@ def _eligible(t: ArticleTables) -> DataFrame:
     return A.eligible_links(t.links, t.link_types)
 
 
-def _fragments(t: ArticleTables) -> DataFrame:
+def _fragments(t: ArticleTables, with_validity: bool = False) -> DataFrame:
     eligible = _eligible(t)
     return A.all_fragments(
-        A.child_fragments(eligible, t.roots, t.parts), A.grandchild_fragments(eligible, t.roots, t.parts)
+        A.child_fragments(eligible, t.roots, t.parts, with_validity),
+        A.grandchild_fragments(eligible, t.roots, t.parts, with_validity),
     )
 
 
 def _status(t: ArticleTables) -> DataFrame:
-    return A.assembly_status(t.roots, A.fragment_lists(_fragments(t)))
+    return A.assembly_status(t.roots, A.fragment_lists(_fragments(t, with_validity=True)))
 
 
 def eligible_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def dangling_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fragments whose text is not well-formed XML."""
-    return A.malformed_fragments(_fragments(tables(spark, tables_dir)))
+    return A.malformed_fragments(_fragments(tables(spark, tables_dir), with_validity=True))
 
 
 def root_anchor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

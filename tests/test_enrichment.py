@@ -107,3 +107,14 @@ def test_quantiles_on_small_groups(spark):
     assert got[(1, "ru")][1] == pytest.approx(5.0, rel=0.01)
     assert got[(2, "en")][0] == pytest.approx(7.0, rel=0.01)
     assert got[(2, "en")][1] == pytest.approx(1e6, rel=0.01)
+
+
+def test_pivot_and_map_vectors_agree(spark, sf001):
+    stats = P._stats(spark, sf001).where("language = 'ru'")
+    pubs = P._pubs(spark, sf001)
+    width = E.max_pub_id(pubs) + 1
+    ids = E.listed_pub_ids(pubs)
+    assert ids is not None and E.listed_pub_ids(pubs, max_pubs=1) is None
+    pivoted = E.pivot_popularity_vectors(stats.join(pubs, "pub_id", "left_semi"), ids, width)
+    mapped = E.popularity_vectors(E.first_stat_per_pub(stats, pubs), width)
+    assert sorted(pivoted.collect()) == sorted(mapped.collect())
