@@ -311,6 +311,21 @@ def unplaced_fragments(status: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def assembled_document_sizes(status: DataFrame) -> DataFrame:
+    """Per assembled article: start and final length, fragments applied and left unplaced.
+
+    Sizes the fold (its cost grows with fragments x document length) and shows which
+    articles grow the most.
+    """
+    done = spliced(status)
+    return done.select(
+        *ROOT_KEY,
+        F.length("result.content").cast("long").alias("content_chars"),
+        F.size("fragments").cast("long").alias("fragments"),
+        F.size("result.unplaced").cast("long").alias("unplaced"),
+    )
+
+
 def requested_documents(keys: DataFrame, assembled: DataFrame) -> DataFrame:
     """Serve requested ``(module_id, id)`` keys; missing or rejected articles give null."""
     return keys.join(assembled, ROOT_KEY, "left").select(*ROOT_KEY, "content")

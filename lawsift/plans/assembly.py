@@ -95,6 +95,11 @@ def unplaced_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unplaced_fragments(_status(tables(spark, tables_dir)))
 
 
+def assembled_document_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final length, fragments applied and unplaced per assembled article."""
+    return A.assembled_document_sizes(_status(tables(spark, tables_dir)))
+
+
 class AssemblyRun(NamedTuple):
     assembled_path: str
     rejects_path: str

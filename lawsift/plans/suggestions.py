@@ -165,6 +165,17 @@ def current_law_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.current_law_documents(law_documents(spark, tables_dir))
 
 
+def reindexed_heading_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose latest re-indexing changed how many headings they have."""
+    return L.reindexed_heading_changes(law_documents(spark, tables_dir))
+
+
+def law_group_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, headings and weight fan-out per law group."""
+    raw = load_suggestion_lookups(spark, tables_dir)
+    return L.law_group_profile(law_documents(spark, tables_dir), raw.weights)
+
+
 # ---------------------------------------------------------------------------------------
 # The suggestion job: compute, write, publish, record.
 
@@ -247,6 +258,15 @@ def append_new_suggestions(current: DataFrame, table: str, run_tag: str) -> str:
     return path
 
 
+def retired_suggestions(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Suggestions an earlier run (documents indexed before ``cutoff``) produced that the
+    current run no longer produces: the entries to withdraw from the search index."""
+    docs = law_documents(spark, tables_dir)
+    earlier = suggestions(spark, tables_dir, docs=docs.where(F.col("indexed_at") < F.lit(cutoff)))
+    current = suggestions(spark, tables_dir).select("id")
+    return earlier.join(current, "id", "left_anti").select(*S.SUGGESTION_COLUMNS)
+
+
 def new_suggestions(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Incremental run: suggestions that an earlier run (documents indexed before ``cutoff``) lacks.
 

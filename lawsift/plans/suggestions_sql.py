@@ -254,3 +254,43 @@ earlier_run AS ({_BUILD_SELECT.replace(
 )})
 SELECT c.* FROM current_run c
 WHERE NOT EXISTS (SELECT 1 FROM earlier_run e WHERE e.id = c.id)"""
+
+RETIRED_SUGGESTIONS_SQL = f"""
+WITH current_run AS ({_BUILD_SELECT}),
+earlier_run AS ({_BUILD_SELECT.replace(
+    "FROM law_documents",
+    "FROM (SELECT * FROM law_documents WHERE indexed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00') ld",
+)})
+SELECT e.* FROM earlier_run e
+WHERE NOT EXISTS (SELECT 1 FROM current_run c WHERE c.id = e.id)"""
+
+REINDEXED_HEADING_CHANGES_SQL = """
+WITH versions AS (
+  SELECT DISTINCT module_id, doc_id, indexed_at, coalesce(len(header_anchors), 0) AS headings
+  FROM law_documents
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY module_id, doc_id ORDER BY indexed_at DESC) AS rk,
+         count(*) OVER (PARTITION BY module_id, doc_id) AS versions
+  FROM versions
+)
+SELECT l.module_id, l.doc_id, l.versions, p.indexed_at AS previous_indexed_at,
+       l.indexed_at AS latest_indexed_at, CAST(p.headings AS INTEGER) AS previous_headings,
+       CAST(l.headings AS INTEGER) AS latest_headings, CAST(p.headings - l.headings AS INTEGER) AS lost_headings
+FROM ranked l JOIN ranked p ON p.module_id = l.module_id AND p.doc_id = l.doc_id AND p.rk = 2
+WHERE l.rk = 1 AND p.headings <> l.headings"""
+
+LAW_GROUP_PROFILE_SQL = """
+WITH per_group AS (
+  SELECT group_id, count(DISTINCT (module_id, doc_id)) AS documents,
+         CAST(sum(coalesce(len(header_anchors), 0)) AS BIGINT) AS headings
+  FROM law_documents GROUP BY group_id
+),
+weights AS (
+  SELECT group_id, count(*) AS weight_rows, count(DISTINCT pub_id) AS publications
+  FROM law_weights GROUP BY group_id
+)
+SELECT g.group_id, g.documents, g.headings, coalesce(w.weight_rows, 0) AS weight_rows,
+       coalesce(w.publications, 0) AS publications,
+       CAST(g.headings * coalesce(w.weight_rows, 0) AS BIGINT) AS weighted_headings
+FROM per_group g LEFT JOIN weights w ON w.group_id = g.group_id"""

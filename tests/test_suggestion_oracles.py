@@ -23,6 +23,9 @@ CASES = [
     ("new_suggestions", P.new_suggestions, Q.NEW_SUGGESTIONS_SQL),
     ("law_document_scan", P.law_document_scan, Q.LAW_DOCUMENT_SCAN_SQL),
     ("current_law_documents", P.current_law_documents, Q.CURRENT_LAW_DOCUMENTS_SQL),
+    ("retired_suggestions", P.retired_suggestions, Q.RETIRED_SUGGESTIONS_SQL),
+    ("reindexed_heading_changes", P.reindexed_heading_changes, Q.REINDEXED_HEADING_CHANGES_SQL),
+    ("law_group_profile", P.law_group_profile, Q.LAW_GROUP_PROFILE_SQL),
 ]
 
 
