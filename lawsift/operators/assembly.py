@@ -198,6 +198,70 @@ def all_fragments(children: DataFrame, grandchildren: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
+def fragment_paths(eligible: DataFrame, roots: DataFrame) -> DataFrame:
+    """Key-only paths of both hops: (root, level, first_link_id, link_id, num, target).
+
+    Narrow link rows are joined here; part texts are attached afterwards in one join.
+    """
+    first = eligible.join(_root_keys(roots), ["module_from", "id_from"], "left_semi").select(
+        F.col("module_from").alias("module_id"),
+        F.col("id_from").alias("id"),
+        "link_id",
+        "num",
+        "module_to",
+        "id_to",
+    )
+    children = first.select(
+        "module_id",
+        "id",
+        F.lit(1).alias("level"),
+        F.lit(None).cast("long").alias("first_link_id"),
+        "link_id",
+        "num",
+        "module_to",
+        "id_to",
+    )
+    second = eligible.select(
+        F.col("module_from").alias("mid_module"),
+        F.col("id_from").alias("mid_id"),
+        F.col("link_id").alias("second_link_id"),
+        F.col("num").alias("second_num"),
+        F.col("module_to").alias("target_module"),
+        F.col("id_to").alias("target_id"),
+    )
+    grandchildren = (
+        first.select(
+            "module_id",
+            "id",
+            F.col("link_id").alias("first_link_id"),
+            F.col("module_to").alias("mid_module"),
+            F.col("id_to").alias("mid_id"),
+        )
+        .join(second, ["mid_module", "mid_id"])
+        .select(
+            "module_id",
+            "id",
+            F.lit(2).alias("level"),
+            "first_link_id",
+            F.col("second_link_id").alias("link_id"),
+            F.col("second_num").alias("num"),
+            F.col("target_module").alias("module_to"),
+            F.col("target_id").alias("id_to"),
+        )
+    )
+    return children.unionByName(grandchildren)
+
+
+def fragments_of_paths(paths: DataFrame, parts: DataFrame, with_validity: bool = False) -> DataFrame:
+    """Attach each path's part text (one join for both hops); dangling targets drop out."""
+    joined = paths.join(_part_texts(parts, with_validity), ["module_to", "id_to"])
+    return joined.select(
+        *FRAGMENT_COLUMNS,
+        build_fragment(F.col("title"), F.col("body"), F.col("num")).alias("fragment"),
+        *_validity(with_validity),
+    )
+
+
 def ordered_fragments(fragments: DataFrame) -> DataFrame:
     """Application order per article: children before grandchildren, each by slot."""
     order = Window.partitionBy(*ROOT_KEY).orderBy(*FRAGMENT_ORDER)

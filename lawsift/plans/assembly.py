@@ -25,11 +25,7 @@ def _eligible(t: ArticleTables) -> DataFrame:
 
 
 def _fragments(t: ArticleTables, with_validity: bool = False) -> DataFrame:
-    eligible = _eligible(t)
-    return A.all_fragments(
-        A.child_fragments(eligible, t.roots, t.parts, with_validity),
-        A.grandchild_fragments(eligible, t.roots, t.parts, with_validity),
-    )
+    return A.fragments_of_paths(A.fragment_paths(_eligible(t), t.roots), t.parts, with_validity)
 
 
 def _status(t: ArticleTables) -> DataFrame:
