@@ -103,24 +103,35 @@ def pivot_popularity_vectors(stats: DataFrame, pub_ids: list[int], width: int) -
     return pivoted.select(*DOCUMENT_KEY, F.array(*cells).cast("array<double>").alias(POPULARITY_ATTRIBUTE))
 
 
-def pub_popularity_enricher(stats: DataFrame, pubs: DataFrame) -> Enricher:
-    """Enricher that sets ``pub_popular`` for the language it is given."""
+def pub_popularity_enricher(stats: DataFrame, pubs: DataFrame, fill: float | None = None) -> Enricher:
+    """Enricher that sets ``pub_popular`` for the language it is given.
+
+    Gaps (unlisted ids, publications without a statistic, documents without any) are
+    null, or ``fill`` when one is given.
+    """
 
     def enrich_step(docs: DataFrame, language: str) -> DataFrame:
         require_columns(docs)
-        width = max_pub_id(pubs) + 1
         in_language = stats.where(F.col("language") == F.lit(language))
         pub_ids = listed_pub_ids(pubs)
         if pub_ids is not None:
-            listed = in_language.join(pubs.select("pub_id"), "pub_id", "left_semi")
+            # A bounded id list: its size is proven, so the publications are broadcast.
+            if not pub_ids:
+                raise ValueError("the publication list is empty")
+            if pub_ids[0] < 0:
+                raise ValueError("publication ids must not be negative")
+            width = pub_ids[-1] + 1
+            listed = in_language.join(F.broadcast(pubs.select("pub_id")), "pub_id", "left_semi")
             vectors = pivot_popularity_vectors(listed, pub_ids, width)
         else:
+            width = max_pub_id(pubs) + 1
             vectors = popularity_vectors(first_stat_per_pub(in_language, pubs), width)
         empty = F.array_repeat(F.lit(None).cast("double"), width)
         base = docs.drop(POPULARITY_ATTRIBUTE) if POPULARITY_ATTRIBUTE in docs.columns else docs
-        return base.join(vectors, DOCUMENT_KEY, "left").withColumn(
-            POPULARITY_ATTRIBUTE, F.coalesce(F.col(POPULARITY_ATTRIBUTE), empty)
-        )
+        vector = F.coalesce(F.col(POPULARITY_ATTRIBUTE), empty)
+        if fill is not None:
+            vector = F.transform(vector, lambda v: F.coalesce(v, F.lit(float(fill))))
+        return base.join(vectors, DOCUMENT_KEY, "left").withColumn(POPULARITY_ATTRIBUTE, vector)
 
     return enrich_step
 

@@ -219,9 +219,17 @@ def with_suggestion_id(shaped: DataFrame) -> DataFrame:
     return shaped.select(X.content_id(*SUGGESTION_CONTENT).alias("id"), *SUGGESTION_CONTENT)
 
 
-def dedupe_suggestions(shaped: DataFrame) -> DataFrame:
-    """One row per distinct content (nulls equal); map-side combine before the shuffle."""
-    return shaped.dropDuplicates(SUGGESTION_CONTENT)
+def dedupe_suggestions(shaped: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per distinct content (nulls equal); map-side combine before the shuffle.
+
+    ``keys`` narrows the comparison to some columns; the row kept for each key is then
+    the smallest by the remaining content columns, so reruns keep the same row.
+    """
+    if keys is None or set(keys) >= set(SUGGESTION_CONTENT):
+        return shaped.dropDuplicates(SUGGESTION_CONTENT)
+    rest = [c for c in SUGGESTION_CONTENT if c not in keys]
+    kept = shaped.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_kept"))
+    return kept.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in rest]).select(*SUGGESTION_CONTENT)
 
 
 def build_suggestions(

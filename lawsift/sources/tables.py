@@ -59,3 +59,35 @@ def load_article_tables(spark: SparkSession, tables_dir: str) -> ArticleTables:
         link_types=read_table(spark, tables_dir, "link_types"),
         parts=read_table(spark, tables_dir, "part_docs"),
     )
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: StructType,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    **properties: str,
+) -> DataFrame:
+    """Read a relational table in ``num_partitions`` parallel range queries.
+
+    The declared ``schema`` fixes column types (``customSchema``) and selects the columns,
+    so nothing is inferred from the database.
+    """
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    df = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", lower_bound)
+        .option("upperBound", upper_bound)
+        .option("numPartitions", num_partitions)
+        .option("customSchema", custom)
+        .options(**properties)
+        .load()
+    )
+    return df.select(*schema.fieldNames())

@@ -118,3 +118,11 @@ def test_pivot_and_map_vectors_agree(spark, sf001):
     pivoted = E.pivot_popularity_vectors(stats.join(pubs, "pub_id", "left_semi"), ids, width)
     mapped = E.popularity_vectors(E.first_stat_per_pub(stats, pubs), width)
     assert sorted(pivoted.collect()) == sorted(mapped.collect())
+
+
+def test_fill_replaces_gaps(spark):
+    pubs = spark.createDataFrame([(1,), (2,)], "pub_id int")
+    docs = spark.createDataFrame([(1, 10)], "module_id int, doc_id long")
+    stats = _stats(spark, [(1, 1, 10, "ru", 2, None)])
+    out = E.enrich(docs, [E.pub_popularity_enricher(stats, pubs, fill=0.0)], "ru").collect()
+    assert out[0].pub_popular == [0.0, 0.0, 0.0]

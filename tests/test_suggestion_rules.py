@@ -119,3 +119,12 @@ def test_result_does_not_depend_on_partitioning(spark, lookups, values, parts):
     spread = S.build_suggestions(doubled.repartition(parts), *lookups).collect()
     assert sorted(once) == sorted(spread)
     assert len({r.id for r in once}) == len(once)
+
+
+def test_narrower_dedupe_key_keeps_smallest_row(spark, lookups):
+    shaped = S.shape_suggestions(
+        S.suggestion_phrases(docs(spark, "V", "V.5"), *lookups)
+    )
+    narrowed = S.dedupe_suggestions(shaped, keys=["module_id", "doc_id"]).collect()
+    assert len(narrowed) == 1
+    assert narrowed[0].search_request == min(r.search_request for r in shaped.collect())

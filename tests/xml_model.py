@@ -17,10 +17,23 @@ def _slot(value: str) -> int | None:
 
 def model_splice(doc: str, fragments) -> str:
     """Insert each fragment's nodes after the first artblock whose num equals its slot."""
+    return model_splice_with_misses(doc, fragments)[0]
+
+
+def model_anchor_slots(doc: str) -> list[str]:
+    """``num`` values of every artblock element, in document order."""
+    root = _dom(doc).documentElement
+    return [el.getAttribute("num") for el in root.getElementsByTagName("artblock") if el.hasAttribute("num")]
+
+
+def model_splice_with_misses(doc: str, fragments) -> tuple[str, list[int]]:
+    """The spliced document and the positions of fragments that found no anchor."""
     tree = _dom(doc)
     root = tree.documentElement
-    for num, text in fragments:
+    misses = []
+    for pos, (num, text) in enumerate(fragments):
         if num is None:
+            misses.append(pos)
             continue
         target = None
         for el in root.getElementsByTagName("artblock"):
@@ -28,12 +41,13 @@ def model_splice(doc: str, fragments) -> str:
                 target = el
                 break
         if target is None:
+            misses.append(pos)
             continue
         nodes = [tree.importNode(n, True) for n in _dom(text).documentElement.childNodes]
         after = target.nextSibling
         for n in nodes:
             target.parentNode.insertBefore(n, after)
-    return "".join(n.toxml() for n in root.childNodes)
+    return "".join(n.toxml() for n in root.childNodes), misses
 
 
 def canonical(text: str):
