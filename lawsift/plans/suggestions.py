@@ -259,11 +259,17 @@ def append_new_suggestions(current: DataFrame, table: str, run_tag: str) -> str:
 
 
 def retired_suggestions(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Suggestions an earlier run (documents indexed before ``cutoff``) produced that the
-    current run no longer produces: the entries to withdraw from the search index."""
+    """Suggestions to withdraw from the search index after re-indexing.
+
+    Compares two snapshots of the index, each holding the latest version of every
+    document: as of ``cutoff`` (versions indexed before it) and now. Suggestions the
+    earlier snapshot produced that the current one no longer produces are returned --
+    typically headings lost when a document was re-indexed.
+    """
     docs = law_documents(spark, tables_dir)
-    earlier = suggestions(spark, tables_dir, docs=docs.where(F.col("indexed_at") < F.lit(cutoff)))
-    current = suggestions(spark, tables_dir).select("id")
+    earlier_docs = L.current_law_documents(docs.where(F.col("indexed_at") < F.lit(cutoff)))
+    earlier = suggestions(spark, tables_dir, docs=earlier_docs)
+    current = suggestions(spark, tables_dir, docs=L.current_law_documents(docs)).select("id")
     return earlier.join(current, "id", "left_anti").select(*S.SUGGESTION_COLUMNS)
 
 

@@ -256,10 +256,16 @@ SELECT c.* FROM current_run c
 WHERE NOT EXISTS (SELECT 1 FROM earlier_run e WHERE e.id = c.id)"""
 
 RETIRED_SUGGESTIONS_SQL = f"""
-WITH current_run AS ({_BUILD_SELECT}),
+WITH current_run AS ({_BUILD_SELECT.replace(
+    "FROM law_documents",
+    "FROM (SELECT DISTINCT ON (module_id, doc_id) * FROM law_documents "
+    "ORDER BY module_id, doc_id, indexed_at DESC) ld",
+)}),
 earlier_run AS ({_BUILD_SELECT.replace(
     "FROM law_documents",
-    "FROM (SELECT * FROM law_documents WHERE indexed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00') ld",
+    "FROM (SELECT DISTINCT ON (module_id, doc_id) * FROM law_documents "
+    "WHERE indexed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00' "
+    "ORDER BY module_id, doc_id, indexed_at DESC) ld",
 )})
 SELECT e.* FROM earlier_run e
 WHERE NOT EXISTS (SELECT 1 FROM current_run c WHERE c.id = e.id)"""

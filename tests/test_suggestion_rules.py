@@ -128,3 +128,21 @@ def test_narrower_dedupe_key_keeps_smallest_row(spark, lookups):
     narrowed = S.dedupe_suggestions(shaped, keys=["module_id", "doc_id"]).collect()
     assert len(narrowed) == 1
     assert narrowed[0].search_request == min(r.search_request for r in shaped.collect())
+
+
+def test_retired_after_reindexing(spark, lookups, scratch):
+    from lawsift.plans import suggestions as P
+
+    before, after = dt.datetime(2026, 3, 1), dt.datetime(2026, 9, 1)
+    rows = [
+        (1, 1, 1, "d", None, before, [("section", "V", "a1"), ("section", "II.5", "a2")]),
+        (1, 1, 1, "d", None, after, [("section", "V", "a1")]),
+        (2, 1, 1, "d", None, before, [("section", "X", "a1")]),
+    ]
+    spark.createDataFrame(rows, DOC_SCHEMA).write.parquet(f"{scratch}/law_documents.parquet")
+    for name, df in zip(["roman_numerals", "law_weights", "doc_name_templates", "phrase_dictionary"], lookups):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    retired = P.retired_suggestions(spark, scratch).collect()
+    assert [(r.doc_id, r.anchor, r.search_request) for r in retired] == [(1, "a2", "раздел 2.5 test")]
+    fresh = P.new_suggestions(spark, scratch).collect()
+    assert fresh == []
