@@ -38,8 +38,9 @@ def first_stat_per_pub(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_coverage_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan statistics and covered documents per language."""
+    # Document keys grow with the index: no broadcast hint; adaptive execution turns the
+    # join into a broadcast at run time only if the shuffled keys prove small.
     keys = _doc_keys(spark, tables_dir)
-    keys = bounded_broadcast(keys=keys)["keys"]
     return E.stats_coverage_by_language(_stats(spark, tables_dir), _pubs(spark, tables_dir), keys)
 
 
