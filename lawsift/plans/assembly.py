@@ -11,7 +11,7 @@ from lawsift.operators import assembly as A
 from lawsift.operators.common import bounded_broadcast
 from lawsift.session import run_dir
 from lawsift.sources import sinks
-from lawsift.sources.tables import ArticleTables, load_article_tables
+from lawsift.sources.tables import ArticleTables, load_article_tables, read_written
 
 
 def tables(spark: SparkSession, tables_dir: str) -> ArticleTables:
@@ -96,9 +96,21 @@ def assembled_document_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.assembled_document_sizes(_status(tables(spark, tables_dir)))
 
 
+OUTCOME_SCHEMA = "module_id int, id bigint, reason string, content string, status string"
+
+
 class AssemblyRun(NamedTuple):
-    assembled_path: str
-    rejects_path: str
+    outcome_path: str
+
+    def assembled(self, spark: SparkSession) -> DataFrame:
+        """``(module_id, id, content)`` of the articles this run assembled."""
+        rows = read_written(spark, self.outcome_path, OUTCOME_SCHEMA)
+        return rows.where(F.col("status") == "assembled").select("module_id", "id", "content")
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """``(module_id, id, reason)`` of the articles this run quarantined."""
+        rows = read_written(spark, self.outcome_path, OUTCOME_SCHEMA)
+        return rows.where(F.col("status") == "rejected").select("module_id", "id", "reason")
 
 
 def run_assembly_job(
@@ -106,9 +118,10 @@ def run_assembly_job(
 ) -> AssemblyRun:
     """Assemble every article (or those in ``keys``) and write the outcome in one pass.
 
-    Accepted articles land in ``<out_dir>/outcome/status=assembled`` as
-    ``(module_id, id, content)``; rejected ones in ``status=rejected`` with their
-    reason. A bad article never stops the job.
+    Accepted articles land in ``<out_dir>/outcome/status=assembled`` with their
+    content; rejected ones in ``status=rejected`` with their reason, so each is its own
+    folder (table) while the documents are computed once. A bad article never stops
+    the job.
     """
     t = tables(spark, tables_dir)
     if keys is not None:
@@ -127,24 +140,13 @@ def run_assembly_job(
     )
     path = f"{out_dir}/outcome"
     outcome.write.mode("overwrite").partitionBy("status").parquet(path)
-    return AssemblyRun(f"{path}/status=assembled", f"{path}/status=rejected")
-
-
-def _read_or_empty(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    return AssemblyRun(path)
 
 
 def assemble_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the assembly job over all articles; return the assembled documents it wrote."""
     run = run_assembly_job(spark, tables_dir, run_dir(spark, "assembly"))
-    return _read_or_empty(
-        spark, run.assembled_path, ["module_id", "id", "content"], "module_id int, id bigint, content string"
-    )
+    return run.assembled(spark)
 
 
 def assembly_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +162,4 @@ def assemble_requested_documents(spark: SparkSession, tables_dir: str) -> DataFr
     t = tables(spark, tables_dir)
     keys = t.links.select(F.col("module_from").alias("module_id"), F.col("id_from").alias("id")).distinct()
     run = run_assembly_job(spark, tables_dir, run_dir(spark, "assembly-requested"), keys)
-    assembled = _read_or_empty(
-        spark, run.assembled_path, ["module_id", "id", "content"], "module_id int, id bigint, content string"
-    )
-    return A.requested_documents(keys, assembled)
+    return A.requested_documents(keys, run.assembled(spark))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,20 @@ def read_table(
     return spark.read.schema(schema).format(fmt).load(table_path(tables_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet table this library wrote, with its declared schema.
+
+    A table that no run has created yet (for example a stream that has not processed a
+    batch) reads as empty rather than failing.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class SuggestionLookups(NamedTuple):
     romans: DataFrame
     weights: DataFrame
