@@ -24,18 +24,6 @@ HEADING_COLUMNS = [
 
 WEIGHT_COLUMNS = ["pub_id", "request_count", "long_name", "short_name"]
 
-PHRASE_COLUMNS = [
-    "module_id",
-    "doc_id",
-    "group_id",
-    "pos",
-    "anchor",
-    "pub_id",
-    "doc_name",
-    "search_request",
-    "request_count",
-]
-
 # The eleven content columns of a suggestion; its id is derived from them alone.
 SUGGESTION_CONTENT = [
     "pub_id",
@@ -87,7 +75,7 @@ def numeral_index(romans: DataFrame) -> DataFrame:
     """
     return (
         romans.where(F.col("roman").isNotNull())
-        .groupBy(F.lower("roman").alias("roman_key"))
+        .groupBy(X.fold_case("roman").alias("roman_key"))
         .agg(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("ord", "arabic"))),
@@ -128,7 +116,7 @@ def numbering_variants(headers: DataFrame, numerals: DataFrame) -> DataFrame:
     n = F.col("special_numbering")
     mixed = F.coalesce(X.is_mixed_numbering(n), F.lit(False))
     keyed = headers.withColumn("_mixed", mixed).withColumn(
-        "_key", F.when(F.col("_mixed"), X.roman_symbol(n)).otherwise(F.lower(n))
+        "_key", F.when(F.col("_mixed"), X.roman_symbol(n)).otherwise(X.fold_case(n))
     )
     joined = keyed.join(numerals, F.col("_key") == F.col("roman_key"), "left")
     rewritten = X.rewrite_mixed(n, F.col("_key"), F.col("first_arabic"))
@@ -158,7 +146,7 @@ def name_templates(templates: DataFrame, suggestion_type: int = DEFAULT_SUGGESTI
     """Usable document-name templates of one suggestion type, keyed by upper-cased alias."""
     return templates.where(
         (F.col("suggestion_type") == F.lit(suggestion_type)) & F.col("value").isNotNull()
-    ).select(F.upper("alias").alias("_alias_key"), "value", "doc_type_id")
+    ).select(X.fold_case("alias", upper=True).alias("_alias_key"), "value", "doc_type_id")
 
 
 def rendered_doc_names(
@@ -166,7 +154,7 @@ def rendered_doc_names(
 ) -> DataFrame:
     """Match heading type to template alias (ignoring case) and fill in the display name."""
     usable = name_templates(templates, suggestion_type)
-    return weighted.join(usable, F.upper("type") == F.col("_alias_key")).select(
+    return weighted.join(usable, X.fold_case("type", upper=True) == F.col("_alias_key")).select(
         *HEADING_COLUMNS,
         *WEIGHT_COLUMNS,
         "doc_type_id",
@@ -292,7 +280,7 @@ def unmatched_headings(
         .agg(F.max(F.coalesce("_phrased", F.lit(False))).alias("_phrased"))
     )
     joined = headers.join(weighted_groups, "group_id", "left").join(
-        type_outcome, F.upper("type") == F.col("_alias_key"), "left"
+        type_outcome, X.fold_case("type", upper=True) == F.col("_alias_key"), "left"
     )
     reason = (
         F.when(F.col("_weighted").isNull(), "no_weight")
@@ -318,7 +306,7 @@ def unconverted_numerals(headers: DataFrame, numerals: DataFrame) -> DataFrame:
     n = F.col("special_numbering")
     mixed = F.coalesce(X.is_mixed_numbering(n), F.lit(False))
     return (
-        counted.join(exact, F.lower(n) == F.col("_exact_key"), "left")
+        counted.join(exact, X.fold_case(n) == F.col("_exact_key"), "left")
         .join(by_symbol, mixed & (X.roman_symbol(n) == F.col("_symbol_key")), "left")
         .where(F.col("_exact_key").isNull() & F.col("_symbol_key").isNull())
         .select("special_numbering", "headings")
