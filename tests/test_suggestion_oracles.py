@@ -37,3 +37,31 @@ def test_matches_reference_sql(spark, sf001, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_payloads_round_trip(spark, sf001):
+    import json
+
+    from oracle import rows_of_sql
+
+    payloads = P.publish_suggestions(spark, sf001).collect()
+    want, cols = rows_of_sql(sf001, Q.BUILD_SUGGESTIONS_SQL)
+    by_id = {row[0]: dict(zip(cols, row)) for row in want}
+    assert len(payloads) == len(by_id)
+    for p in payloads:
+        assert (p.procedure_type, p.consumer_type) == ("law_article", "send_to_analyze")
+        assert json.loads(p.value) == by_id[p.id]
+
+
+def test_distinct_requests_estimate_within_bound(spark, sf001):
+    from oracle import rows_of_sql
+
+    exact, _ = rows_of_sql(
+        sf001,
+        Q._BUILD_SELECT.replace("SELECT * FROM suggestions", "")
+        + "SELECT pub_id, count(DISTINCT search_request) FROM suggestions GROUP BY pub_id",
+    )
+    got = {r.pub_id: r.approx_requests for r in P.distinct_search_requests_per_pub(spark, sf001).collect()}
+    assert set(got) == {pub for pub, _ in exact}
+    for pub, n in exact:
+        assert abs(got[pub] - n) <= 0.05 * n
