@@ -29,6 +29,8 @@ TITLE_MARKER_CLOSE = '"/>'
 
 FRAGMENT_COLUMNS = ["module_id", "id", "level", "first_link_id", "link_id", "num", "module_to", "id_to"]
 FRAGMENT_ORDER = ["level", "num", "module_to", "id_to"]
+# Type of an article's ordered fragment list, used for articles without fragments.
+FRAGMENT_LIST_TYPE = "array<struct<level:int,num:int,module_to:int,id_to:bigint,fragment:string>>"
 
 
 def eligible_links(
@@ -340,14 +342,20 @@ def assembly_status(roots: DataFrame, lists: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
+def ordered_fragment_list(status: DataFrame) -> F.Column:
+    """The article's slotted fragments in application order (empty when it has none)."""
+    return F.coalesce(status["fragments"], F.array().cast(FRAGMENT_LIST_TYPE))
+
+
 def assembly_rejects(status: DataFrame) -> DataFrame:
+    """``(module_id, id, reason)`` of the articles that cannot be assembled."""
     return status.where(F.col("reason").isNotNull()).select(*ROOT_KEY, "reason")
 
 
 def spliced(status: DataFrame) -> DataFrame:
     """Accepted articles with the fold applied: ``content`` and ``unplaced`` positions."""
     accepted = status.where(F.col("reason").isNull())
-    frags = F.coalesce("fragments", F.array().cast("array<struct<level:int,num:int,module_to:int,id_to:bigint,fragment:string>>"))
+    frags = ordered_fragment_list(accepted)
     return accepted.select(
         *ROOT_KEY,
         frags.alias("fragments"),
@@ -376,7 +384,7 @@ def unplaced_fragments(status: DataFrame) -> DataFrame:
 
 
 def assembled_document_sizes(status: DataFrame) -> DataFrame:
-    """Per assembled article: start and final length, fragments applied and left unplaced.
+    """Per assembled article: final length, slotted fragments and how many found no anchor.
 
     Sizes the fold (its cost grows with fragments x document length) and shows which
     articles grow the most.

@@ -127,10 +127,7 @@ def run_assembly_job(
     if keys is not None:
         t = t._replace(roots=t.roots.join(keys.select(*A.ROOT_KEY), A.ROOT_KEY, "left_semi"))
     status = _status(t)
-    frags = F.coalesce(
-        "fragments",
-        F.array().cast("array<struct<level:int,num:int,module_to:int,id_to:bigint,fragment:string>>"),
-    )
+    frags = A.ordered_fragment_list(status)
     accepted = F.col("reason").isNull()
     outcome = status.select(
         *A.ROOT_KEY,
