@@ -15,11 +15,17 @@ article -- is ordinary DataFrame work.
 from __future__ import annotations
 
 import re
+import sys
 from xml.parsers import expat
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F, types as T
 
+# The helpers below run in Python workers. Pickling this module by value ships their
+# code with each task, so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ANCHOR_ELEMENT = "artblock"
 ANCHOR_ATTRIBUTE = "num"
 
