@@ -41,6 +41,12 @@ _MARKUP = re.compile(
     """,
     re.S | re.X,
 )
+# Start tags of anchors only. Valid as a search when the document holds no comments,
+# CDATA sections or processing instructions, where '<artblock' could appear as text.
+_ANCHOR_START = re.compile(
+    r"""<artblock(?=[\s/>])(?P<attrs>(?:\s+[^\s=/>]+\s*=\s*(?:"[^"]*"|'[^']*'))*)\s*(?P<empty>/?)>"""
+)
+_OPAQUE = ("<!--", "<![CDATA[", "<?")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)\s*=\s*(?:"([^"]*)"|'([^']*)')""")
 _REFERENCE = re.compile(r"&(#x[0-9A-Fa-f]+|#[0-9]+|lt|gt|amp|apos|quot);")
 _PREDEFINED = {"lt": "<", "gt": ">", "amp": "&", "apos": "'", "quot": '"'}
@@ -78,18 +84,11 @@ def slot_number(attrs: str) -> int | None:
     return int(value) if _INTEGER.fullmatch(value) else None
 
 
-def anchor_end(doc: str, num: int) -> int | None:
-    """Offset just past the first ``artblock`` element (document order) whose num equals ``num``."""
-    depth = 0
-    for m in _MARKUP.finditer(doc):
-        start = m.group("start")
-        if depth == 0:
-            if start == ANCHOR_ELEMENT and slot_number(m.group("attrs")) == num:
-                if m.group("empty"):
-                    return m.end()
-                depth = 1
-            continue
-        if start is not None:
+def _element_end(doc: str, after: int) -> int | None:
+    """Offset just past the end tag closing an element whose start tag ends at ``after``."""
+    depth = 1
+    for m in _MARKUP.finditer(doc, after):
+        if m.group("start") is not None:
             if not m.group("empty"):
                 depth += 1
         elif m.group("end") is not None:
@@ -99,6 +98,20 @@ def anchor_end(doc: str, num: int) -> int | None:
     return None
 
 
+def anchor_end(doc: str, num: int) -> int | None:
+    """Offset just past the first ``artblock`` element (document order) whose num equals ``num``."""
+    if not any(marker in doc for marker in _OPAQUE):
+        # Fast path: jump from anchor to anchor instead of visiting every tag.
+        for m in _ANCHOR_START.finditer(doc):
+            if slot_number(m.group("attrs")) == num:
+                return m.end() if m.group("empty") else _element_end(doc, m.end())
+        return None
+    for m in _MARKUP.finditer(doc):
+        if m.group("start") == ANCHOR_ELEMENT and slot_number(m.group("attrs")) == num:
+            return m.end() if m.group("empty") else _element_end(doc, m.end())
+    return None
+
+
 def splice(doc: str, fragments) -> tuple[str, list[int]]:
     """Apply ``(num, text)`` fragments in order; return the document and unplaced indexes."""
     unplaced = []
