@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, functions as F
 
 # Lookups up to this many rows are shipped whole to every task. Above it the join
@@ -43,8 +44,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed (round-robin); a scan that already has enough splits, as any large
     table does, is returned unchanged and costs no shuffle.
     """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # Remote (Spark Connect) sessions expose no partition counts; leave the plan as is.
         return df
-    return df.repartition(wanted)
+    return df if splits >= wanted else df.repartition(wanted)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew-join
@@ -36,17 +37,22 @@ def shared_dir(spark: SparkSession) -> str:
     survive the loss of any executor. It must be a shared file system on a cluster.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except (AttributeError, PySparkNotImplementedError):
+        context = None
+    path = context.getCheckpointDir() if context is not None else None
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
             )
         # A single-machine session has no shared file system to name, so a private
         # folder on this machine serves the same purpose.
         path = tempfile.mkdtemp(prefix="lawsift-")
-        spark.sparkContext.setCheckpointDir(path)
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
