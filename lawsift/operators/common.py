@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 # Lookups up to this many rows are shipped whole to every task. Above it the join
 # falls back to a shuffled join that Spark sizes (and splits, if skewed) at run time.
@@ -51,3 +51,25 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         # Remote (Spark Connect) sessions expose no partition counts; leave the plan as is.
         return df
     return df if splits >= wanted else df.repartition(wanted)
+
+
+def top_k_per_group(
+    df: DataFrame, groups: list[str], order: list, k: int, ties: list[str], salts: int = 64
+) -> DataFrame:
+    """The first ``k`` rows of every group by ``order`` (then ``ties``), with a ``rank`` column.
+
+    Two phases keep a hot group from landing in one task: rows are first ranked within
+    (group, salt) sub-groups, the salt being a hash of the tie-breaking columns, and
+    only each sub-group's first ``k`` rows -- at most ``salts * k`` per group -- are
+    ranked again per group. The result is exact: a row in a group's first ``k`` is
+    also in its sub-group's first ``k``.
+    """
+    full_order = [*order, *[F.col(c).asc() for c in ties]]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*ties), F.lit(salts)))
+    first = (
+        salted.withColumn("_r", F.row_number().over(Window.partitionBy(*groups, "_salt").orderBy(*full_order)))
+        .where(F.col("_r") <= k)
+        .drop("_r", "_salt")
+    )
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*full_order)))
+    return ranked.where(F.col("rank") <= k)

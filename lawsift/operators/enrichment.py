@@ -12,6 +12,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from lawsift.operators.common import top_k_per_group
+
 DOCUMENT_KEY = ["module_id", "doc_id"]
 STAT_KEY = ["module_id", "doc_id", "language", "pub_id"]
 POPULARITY_ATTRIBUTE = "pub_popular"
@@ -205,3 +207,19 @@ def popularity_quantiles(first_stats: DataFrame, quantiles=(0.5, 0.9), relative_
         for q in quantiles
     ]
     return cumulative.groupBy("pub_id", "language").agg(*outputs)
+
+
+def top_documents_per_publication(first_stats: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` documents with the highest first-listed popularity per publication and
+    language (ties by module and document id), to check weights against real traffic.
+
+    Ranked in two phases (``top_k_per_group``) so a publication holding a large share
+    of the statistics is never sorted in one task.
+    """
+    valued = first_stats.where(F.col("popular").isNotNull() & ~F.isnan("popular"))
+    top = top_k_per_group(
+        valued, ["pub_id", "language"], [F.col("popular").desc()], k, ["module_id", "doc_id"]
+    )
+    return top.select(
+        "pub_id", "language", F.col("rank").cast("int").alias("rank"), "module_id", "doc_id", "popular"
+    )

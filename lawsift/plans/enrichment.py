@@ -54,6 +54,11 @@ def popularity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.popularity_quantiles(first_stat_per_pub(spark, tables_dir))
 
 
+def top_documents_per_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most popular documents per publication and language."""
+    return E.top_documents_per_publication(first_stat_per_pub(spark, tables_dir))
+
+
 def enriched(spark: SparkSession, tables_dir: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Indexed law documents with their popularity vector, as a lazy plan."""
     docs = E.require_columns(_doc_keys(spark, tables_dir))

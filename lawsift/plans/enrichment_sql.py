@@ -49,3 +49,14 @@ SELECT d.module_id, d.doc_id,
          AS pub_popular
 FROM docs d LEFT JOIN ru ON ru.module_id = d.module_id AND ru.doc_id = d.doc_id"""
 )
+
+TOP_DOCUMENTS_PER_PUBLICATION_SQL = (
+    "WITH "
+    + FIRSTS
+    + """
+SELECT pub_id, language, CAST(rank AS INTEGER) AS rank, module_id, doc_id, popular
+FROM (SELECT *, row_number() OVER (PARTITION BY pub_id, language
+                                   ORDER BY popular DESC, module_id, doc_id) AS rank
+      FROM firsts WHERE popular IS NOT NULL AND NOT isnan(popular)) t
+WHERE rank <= 10"""
+)

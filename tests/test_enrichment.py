@@ -16,6 +16,7 @@ CASES = [
     ("stats_coverage_by_language", P.stats_coverage_by_language, Q.STATS_COVERAGE_BY_LANGUAGE_SQL),
     ("publication_popularity_summary", P.publication_popularity_summary, Q.PUBLICATION_POPULARITY_SUMMARY_SQL),
     ("enrich_documents", P.enrich_documents, Q.ENRICH_DOCUMENTS_SQL),
+    ("top_documents_per_publication", P.top_documents_per_publication, Q.TOP_DOCUMENTS_PER_PUBLICATION_SQL),
 ]
 
 
@@ -126,3 +127,17 @@ def test_fill_replaces_gaps(spark):
     stats = _stats(spark, [(1, 1, 10, "ru", 2, None)])
     out = E.enrich(docs, [E.pub_popularity_enricher(stats, pubs, fill=0.0)], "ru").collect()
     assert out[0].pub_popular == [0.0, 0.0, 0.0]
+
+
+def test_two_phase_top_k_matches_a_single_sort(spark):
+    from lawsift.operators.common import top_k_per_group
+
+    # One hot group holding most rows, ties included.
+    rows = [(1, i % 50, i) for i in range(3000)] + [(2, 7, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g int, v int, id int")
+    got = top_k_per_group(df, ["g"], [F.col("v").desc()], 7, ["id"], salts=8).collect()
+    want = []
+    for g in (1, 2):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:7]
+        want += [(g, v, i, rank + 1) for rank, (_, v, i) in enumerate(members)]
+    assert sorted((r.g, r.v, r.id, r.rank) for r in got) == sorted(want)
