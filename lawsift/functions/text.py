@@ -14,6 +14,7 @@ SHORTNAME_PLACEHOLDER = "%SHORTNAME%"
 
 
 def col_(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

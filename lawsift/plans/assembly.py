@@ -100,6 +100,8 @@ OUTCOME_SCHEMA = "module_id int, id bigint, reason string, content string, statu
 
 
 class AssemblyRun(NamedTuple):
+    """Where one assembly run wrote its outcome (assembled and rejected articles)."""
+
     outcome_path: str
 
     def assembled(self, spark: SparkSession) -> DataFrame:

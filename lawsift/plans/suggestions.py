@@ -31,6 +31,8 @@ DEFAULT_RUN_DATE = dt.date(2026, 12, 1)
 
 
 class Lookups(NamedTuple):
+    """The suggestion lookups as the operators use them (numerals keyed by spelling)."""
+
     numerals: DataFrame
     weights: DataFrame
     templates: DataFrame
@@ -50,6 +52,7 @@ def lookups(spark: SparkSession, tables_dir: str) -> Lookups:
 
 
 def law_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The law-document index, read with its declared schema."""
     return read_table(spark, tables_dir, "law_documents")
 
 
@@ -192,6 +195,8 @@ def payloads(suggestion_rows: DataFrame) -> DataFrame:
 
 
 class SuggestionRun(NamedTuple):
+    """Outputs of one suggestion run and how many suggestions it produced."""
+
     suggestions_path: str
     payloads_path: str
     run_history_path: str

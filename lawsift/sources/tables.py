@@ -43,6 +43,8 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 class SuggestionLookups(NamedTuple):
+    """The four lookup tables of the suggestion job, as stored."""
+
     romans: DataFrame
     weights: DataFrame
     templates: DataFrame
@@ -50,6 +52,8 @@ class SuggestionLookups(NamedTuple):
 
 
 class ArticleTables(NamedTuple):
+    """The four tables document assembly reads."""
+
     roots: DataFrame
     links: DataFrame
     link_types: DataFrame
