@@ -40,3 +40,9 @@ def test_assembly_plan_uses_only_the_xml_helpers(spark, sf001, capsys):
 def test_link_exclusions_reach_the_scan(spark, sf001, capsys):
     text = plan_text(A.eligible_links(spark, sf001), capsys)
     assert re.search(r"PushedFilters: \[[^\]]*Not\(EqualTo\(link_type_id,148\)\)", text)
+
+
+def test_key_only_reports_do_not_read_texts(spark, sf001, capsys):
+    text = plan_text(A.ordered_fragments(spark, sf001), capsys)
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
+    assert schemas and not any("xml_content" in s or "top_text" in s for s in schemas)
