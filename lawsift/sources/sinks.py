@@ -25,12 +25,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
 def write_messages(payloads: DataFrame, sink: str, fmt: str = "parquet", **options: str) -> None:
     """Send ``(id, ..., value)`` payload rows to a message sink or a folder.
 
-    With ``fmt='kafka'`` the id becomes the message key and ``value`` the body (pass
+    With ``fmt='kafka'`` the id becomes the message key, ``value`` the body and every
+    other column (such as procedure and consumer type) a message header (pass
     ``kafka.bootstrap.servers`` and ``topic`` in ``options``); any other format writes
     the rows as files under ``sink``.
     """
     if fmt == "kafka":
-        payloads.select(F.col("id").alias("key"), "value").write.format("kafka").options(**options).save()
+        tags = [c for c in payloads.columns if c not in ("id", "value")]
+        headers = F.array(
+            *[F.struct(F.lit(c).alias("key"), F.col(c).cast("binary").alias("value")) for c in tags]
+        )
+        payloads.select(F.col("id").alias("key"), "value", headers.alias("headers")).write.format(
+            "kafka"
+        ).options(**options).save()
     else:
         payloads.write.mode("overwrite").format(fmt).options(**options).save(sink)
 
