@@ -22,6 +22,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
     return path
 
 
+def kafka_records(payloads: DataFrame) -> DataFrame:
+    """Kafka record layout of payload rows: id as key, ``value`` as body, other columns as headers."""
+    tags = [c for c in payloads.columns if c not in ("id", "value")]
+    headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("binary").alias("value")) for c in tags])
+    return payloads.select(F.col("id").alias("key"), "value", headers.alias("headers"))
+
+
 def write_messages(payloads: DataFrame, sink: str, fmt: str = "parquet", **options: str) -> None:
     """Send ``(id, ..., value)`` payload rows to a message sink or a folder.
 
@@ -31,13 +38,7 @@ def write_messages(payloads: DataFrame, sink: str, fmt: str = "parquet", **optio
     the rows as files under ``sink``.
     """
     if fmt == "kafka":
-        tags = [c for c in payloads.columns if c not in ("id", "value")]
-        headers = F.array(
-            *[F.struct(F.lit(c).alias("key"), F.col(c).cast("binary").alias("value")) for c in tags]
-        )
-        payloads.select(F.col("id").alias("key"), "value", headers.alias("headers")).write.format(
-            "kafka"
-        ).options(**options).save()
+        kafka_records(payloads).write.format("kafka").options(**options).save()
     else:
         payloads.write.mode("overwrite").format(fmt).options(**options).save(sink)
 

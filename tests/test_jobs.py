@@ -35,3 +35,15 @@ def test_enrichment_and_update_jobs(spark, sf0001, scratch):
     assert spark.read.parquet(path).count() == docs
     tables = updates.run_update_job(spark, sf0001, scratch + "/updates")
     assert updates.current_factoids(spark, tables.factoids).count() > 0
+
+
+def test_kafka_record_layout(spark):
+    from lawsift.sources.sinks import kafka_records
+
+    rows = spark.createDataFrame([("abc", "law_article", "send_to_analyze", "{}")], "id string, procedure_type string, consumer_type string, value string")
+    rec = kafka_records(rows).collect()[0]
+    assert rec.key == "abc" and rec.value == "{}"
+    assert [(h.key, bytes(h.value).decode()) for h in rec.headers] == [
+        ("procedure_type", "law_article"),
+        ("consumer_type", "send_to_analyze"),
+    ]
