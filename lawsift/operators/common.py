@@ -7,32 +7,46 @@ from functools import reduce
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, Window, functions as F
 
-# Lookups up to this many rows are shipped whole to every task. Above it the join
-# falls back to a shuffled join that Spark sizes (and splits, if skewed) at run time.
+# Lookups up to this many rows and about this many bytes are shipped whole to every task.
+# Above either bound the join falls back to a shuffled join that Spark sizes (and splits,
+# if skewed) at run time.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def lookup_sizes(max_rows: int = BROADCAST_MAX_ROWS, **lookups: DataFrame) -> dict[str, int]:
-    """Row counts of several lookups, each capped at ``max_rows + 1``, in one Spark job."""
+def lookup_sizes(max_rows: int = BROADCAST_MAX_ROWS, **lookups: DataFrame) -> dict[str, tuple[int, int]]:
+    """Rows and approximate bytes (JSON text length) of several lookups, in one Spark job.
+
+    Each lookup is read only up to ``max_rows + 1`` rows, so the check stays cheap
+    however large a table turns out to be.
+    """
     if not lookups:
         return {}
     parts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        df.limit(max_rows + 1)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum(F.length(F.to_json(F.struct(*df.columns)))), F.lit(0)).cast("long").alias("bytes"),
+        )
+        .select(F.lit(name).alias("name"), "n", "bytes")
         for name, df in lookups.items()
     ]
     rows = reduce(DataFrame.unionByName, parts).collect()
-    return {r["name"]: r["n"] for r in rows}
+    return {r["name"]: (r["n"], r["bytes"]) for r in rows}
 
 
-def bounded_broadcast(max_rows: int = BROADCAST_MAX_ROWS, **lookups: DataFrame) -> dict[str, DataFrame]:
-    """Mark each lookup for broadcast only if it holds at most ``max_rows`` rows.
+def bounded_broadcast(
+    max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES, **lookups: DataFrame
+) -> dict[str, DataFrame]:
+    """Mark each lookup for broadcast only if its rows and bytes are within the bounds.
 
     The sizes are checked together in one small job; a lookup that is too large is
     returned unchanged so the planner uses a shuffled join for it.
     """
     sizes = lookup_sizes(max_rows, **lookups)
     return {
-        name: (F.broadcast(df) if sizes[name] <= max_rows else df) for name, df in lookups.items()
+        name: (F.broadcast(df) if sizes[name][0] <= max_rows and sizes[name][1] <= max_bytes else df)
+        for name, df in lookups.items()
     }
 
 

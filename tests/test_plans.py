@@ -46,3 +46,16 @@ def test_key_only_reports_do_not_read_texts(spark, sf001, capsys):
     text = plan_text(A.ordered_fragments(spark, sf001), capsys)
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
     assert schemas and not any("xml_content" in s or "top_text" in s for s in schemas)
+
+
+def test_broadcast_only_within_bounds(spark):
+    from lawsift.operators.common import bounded_broadcast, lookup_sizes
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(10)], "k int, v string")
+    assert lookup_sizes(small=small)["small"][0] == 10
+    marked = bounded_broadcast(max_rows=5, max_bytes=10**9, a=small)["a"]
+    assert marked is small
+    marked = bounded_broadcast(max_rows=100, max_bytes=50, b=small)["b"]
+    assert marked is small
+    marked = bounded_broadcast(max_rows=100, max_bytes=10**9, c=small)["c"]
+    assert marked is not small
