@@ -75,13 +75,24 @@ def attribute_value(attrs: str, name: str) -> str | None:
     return None
 
 
+# Parsed slot numbers by attribute text. Anchor attribute texts repeat across a document
+# and its fragments, so each worker parses each distinct text once (bounded in size).
+_SLOTS: dict[str, int | None] = {}
+_SLOTS_MAX = 65536
+
+
 def slot_number(attrs: str) -> int | None:
     """The anchor's ``num`` read as an integer, or None when it is absent or not one."""
+    if attrs in _SLOTS:
+        return _SLOTS[attrs]
     value = attribute_value(attrs, ANCHOR_ATTRIBUTE)
-    if value is None:
-        return None
-    value = value.strip(" \t\r\n")
-    return int(value) if _INTEGER.fullmatch(value) else None
+    if value is not None:
+        value = value.strip(" \t\r\n")
+        value = int(value) if _INTEGER.fullmatch(value) else None
+    if len(_SLOTS) >= _SLOTS_MAX:
+        _SLOTS.clear()
+    _SLOTS[attrs] = value
+    return value
 
 
 def _element_end(doc: str, after: int) -> int | None:

@@ -11,7 +11,7 @@ sys.path.insert(0, {repo!r})
 from lawsift.session import build_session
 from lawsift.plans import assembly
 spark = build_session("local[2]", "workers", **{{"spark.checkpoint.dir": tempfile.mkdtemp()}})
-print("rows", assembly.assembly_rejects(spark, {tables!r}).count())
+print("rows", assembly.assembly_rejects(spark, {tables!r}).count(), assembly.unplaced_fragments(spark, {tables!r}).count(), assembly.root_anchor_inventory(spark, {tables!r}).count())
 spark.stop()
 """
 
