@@ -339,3 +339,21 @@ def distinct_search_requests_per_pub(suggestions: DataFrame, rsd: float = 0.01)
     return suggestions.groupBy("pub_id").agg(
         F.approx_count_distinct("search_request", rsd).cast("double").alias("approx_requests")
     )
+
+
+def ambiguous_search_requests(suggestions: DataFrame) -> DataFrame:
+    """Search phrases that lead to more than one document within one publication.
+
+    Users cannot tell such autocomplete entries apart. ``documents`` counts distinct
+    (module_id, doc_id); the distinct count runs as two aggregation stages, so a very
+    common phrase is pre-aggregated in every task.
+    """
+    return (
+        suggestions.groupBy("pub_id", "search_request")
+        .agg(
+            F.count_distinct("module_id", "doc_id").alias("documents"),
+            F.count(F.lit(1)).alias("suggestions"),
+            F.max("request_count").alias("max_weight"),
+        )
+        .where(F.col("documents") > 1)
+    )

@@ -156,6 +156,11 @@ def distinct_search_requests_per_pub(spark: SparkSession, tables_dir: str) -> Da
     return S.distinct_search_requests_per_pub(suggestions(spark, tables_dir))
 
 
+def ambiguous_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search phrases leading to several documents within one publication."""
+    return S.ambiguous_search_requests(suggestions(spark, tables_dir))
+
+
 def law_document_scan(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Law documents of weighted groups that are in force on ``run_date``."""
     raw = load_suggestion_lookups(spark, tables_dir)

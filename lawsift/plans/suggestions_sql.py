@@ -300,3 +300,12 @@ SELECT g.group_id, g.documents, g.headings, coalesce(w.weight_rows, 0) AS weight
        coalesce(w.publications, 0) AS publications,
        CAST(g.headings * coalesce(w.weight_rows, 0) AS BIGINT) AS weighted_headings
 FROM per_group g LEFT JOIN weights w ON w.group_id = g.group_id"""
+
+AMBIGUOUS_SEARCH_REQUESTS_SQL = (
+    _with(*_CHAIN, SUGGESTIONS)
+    + """
+SELECT pub_id, search_request, count(DISTINCT (module_id, doc_id)) AS documents, count(*) AS suggestions,
+       max(request_count) AS max_weight
+FROM suggestions GROUP BY pub_id, search_request
+HAVING count(DISTINCT (module_id, doc_id)) > 1"""
+)
