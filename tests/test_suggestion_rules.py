@@ -146,3 +146,15 @@ def test_retired_after_reindexing(spark, lookups, scratch):
     assert [(r.doc_id, r.anchor, r.search_request) for r in retired] == [(1, "a2", "раздел 2.5 test")]
     fresh = P.new_suggestions(spark, scratch).collect()
     assert fresh == []
+
+
+def test_unreadable_index_fails_the_run(spark, lookups, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from lawsift.plans import suggestions as P
+
+    for name, df in zip(["roman_numerals", "law_weights", "doc_name_templates", "phrase_dictionary"], lookups):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    with pytest.raises(AnalysisException):
+        P.run_suggestion_job(spark, scratch, scratch + "/out")
