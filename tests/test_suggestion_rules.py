@@ -149,7 +149,6 @@ def test_retired_after_reindexing(spark, lookups, scratch):
 
 
 def test_unreadable_index_fails_the_run(spark, lookups, scratch):
-    import pytest
     from pyspark.errors import AnalysisException
 
     from lawsift.plans import suggestions as P
