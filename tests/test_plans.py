@@ -59,3 +59,34 @@ def test_broadcast_only_within_bounds(spark):
     assert marked is small
     marked = bounded_broadcast(max_rows=100, max_bytes=10**9, c=small)["c"]
     assert marked is not small
+
+
+def test_hub_joins_are_split_when_skewed(spark, sf001, capsys):
+    from lawsift.operators import assembly as ops
+
+    # Thresholds scaled down to this data size, so the hub partitions count as skewed.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = ops.assembled_documents(A._status(A.tables(spark, sf001)))
+        df.collect()
+        df.explain()
+        text = capsys.readouterr().out
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "isFinalPlan=true" in text
+    assert "SortMergeJoin(skew=true)" in text
