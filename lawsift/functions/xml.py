@@ -1,10 +1,11 @@
 """XML helpers for document assembly.
 
 Spark has no XML update function and its ``xpath`` functions raise on malformed
-input, so two small vectorised helpers run inside the tasks:
+input, so small vectorised helpers run inside the tasks:
 
 * ``well_formed`` -- is ``'<r>' + text + '</r>'`` a well-formed XML 1.0 document?
   (expat, a conforming non-validating parser: predefined entities only).
+* ``anchor_slots`` -- the parsed ``num`` of every ``artblock`` element (expat).
 * ``splice_fragments`` -- the ordered fold that inserts each fragment after the first
   ``artblock`` anchor whose ``num`` equals the fragment's slot.
 
