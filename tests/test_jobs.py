@@ -47,3 +47,12 @@ def test_kafka_record_layout(spark):
         ("procedure_type", "law_article"),
         ("consumer_type", "send_to_analyze"),
     ]
+
+
+def test_command_line(spark, sf0001, scratch):
+    from lawsift.__main__ import main
+
+    assert "suggestions in" in main(["suggestions", "--tables", sf0001, "--out", scratch + "/s"], spark=spark)
+    assert "rejects in" in main(["updates", "--tables", sf0001, "--out", scratch + "/u"], spark=spark)
+    out = main(["report", "link_hub_fanout", "--tables", sf0001, "--out", scratch + "/r"], spark=spark)
+    assert spark.read.parquet(scratch + "/r/link_hub_fanout").count() > 0 and "link_hub_fanout" in out
