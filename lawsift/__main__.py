@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import sys
 
 from lawsift.plans import assembly, enrichment, suggestions, updates
@@ -22,11 +23,27 @@ from lawsift.plans import assembly, enrichment, suggestions, updates
 REPORT_MODULES = (suggestions, assembly, enrichment, updates)
 
 
+def is_report(fn) -> bool:
+    """A public plan function of ``(spark, tables_dir)`` returning a DataFrame."""
+    if not inspect.isfunction(fn) or fn.__name__.startswith(("_", "run_")):
+        return False
+    if fn.__module__ not in {m.__name__ for m in REPORT_MODULES}:
+        return False
+    if inspect.signature(fn).return_annotation not in ("DataFrame", "'DataFrame'"):
+        return False
+    required = [
+        p.name
+        for p in inspect.signature(fn).parameters.values()
+        if p.default is inspect.Parameter.empty
+    ]
+    return required == ["spark", "tables_dir"]
+
+
 def find_report(name: str):
-    """The ``(spark, tables_dir)`` function called ``name`` in the plan modules."""
+    """The report function called ``name`` in the plan modules."""
     for module in REPORT_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if is_report(fn):
             return fn
     raise SystemExit(f"unknown report: {name}")
 
