@@ -61,7 +61,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         if name == "enrichment":
             p.add_argument("--language", default="ru")
     p = sub.add_parser("report")
-    p.add_argument("name")
+    reports = sorted({n for m in REPORT_MODULES for n in dir(m) if is_report(getattr(m, n))})
+    p.add_argument("name", choices=reports, metavar="NAME", help="one of: " + ", ".join(reports))
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     return parser.parse_args(argv)
