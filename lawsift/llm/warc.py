@@ -49,7 +49,7 @@ def sha1_base32(payload: Column) -> Column:
     return F.concat(*characters)
 
 
-def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
+def plan_records(pages: DataFrame, work_dir: str, min_revisit_bytes: int = 0) -> DataFrame:
     """Decide which pages are stored in full and which refer to an equal one.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored and null
@@ -57,20 +57,28 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     ``min_revisit_bytes`` bytes, the one with the largest ``page_id`` is the response and
     the others revisit it. Every input row gives one record; rows that repeat the
     response's ``page_id`` and payload are responses as well.
+
+    Only payloads that occur more than once need a decision. Their digests are written to
+    ``work_dir``, a new folder on shared storage, so that Spark knows how many there are
+    and moves the payloads of all pages only if there are very many.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     digest = F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha1("payload"))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    stored = (
+    (
         rows.select("page_id", digest.alias("sha"))
-        .groupBy("sha")
-        .agg(F.max("page_id").alias("response_id"))
         .where("sha is not null")
+        .groupBy("sha")
+        .agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("pages"))
+        .where("pages > 1")
+        .select("sha", "response_id")
+        .write.parquet(f"{work_dir}/repeated")
     )
+    repeated = pages.sparkSession.read.parquet(f"{work_dir}/repeated")
     revisit = F.coalesce(F.col("response_id") != F.col("page_id"), F.col("response_id").isNotNull())
     return (
         rows.withColumn("sha", digest)
-        .join(stored, "sha", "left")
+        .join(repeated, "sha", "left")
         .select("page_id", "url", "payload", F.when(revisit, F.col("response_id")).alias("refers_to"))
     )
 
