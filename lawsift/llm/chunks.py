@@ -79,7 +79,8 @@ def chunks(docs: DataFrame) -> DataFrame:
     """Chunks of every document (doc_id, text): ``doc_id, at, words, digest``.
 
     ``at`` is the chunk's first word in the text (from 0), ``words`` its number of words
-    and ``digest`` 128 bits of its words joined by single spaces. Texts without words,
+    and ``digest`` 64 bits of its words joined by single spaces. Chunks that differ may
+    share a digest once in a very large collection, but a passage takes several in a row. Texts without words,
     and null texts, have none. Rows without an id are one document; other columns are ignored.
     """
 
@@ -90,7 +91,7 @@ def chunks(docs: DataFrame) -> DataFrame:
             def filled() -> pa.RecordBatch:
                 columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(counts, pa.int32())]
                 return pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(digests, pa.binary())], ["doc_id", "at", "words", "digest"]
+                    [*columns, pa.array(np.array(digests, np.uint64).view(np.int64))], ["doc_id", "at", "words", "digest"]
                 )
 
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -102,7 +103,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                 before = np.searchsorted(np.flatnonzero(data == 32), ends)
                 before[-1] += 1
                 begin = [0, *ends[:-1].tolist()]
-                digests += [xxhash.xxh3_128_digest(joined[a:b].rstrip()) for a, b in zip(begin, ends.tolist(), strict=True)]
+                digests += [xxhash.xxh3_64_intdigest(joined[a:b].rstrip()) for a, b in zip(begin, ends.tolist(), strict=True)]
                 starts += [0, *before[:-1].tolist()]
                 counts += np.diff(before, prepend=0).tolist()
                 ids += [doc_id] * len(ends)
@@ -113,7 +114,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                 yield filled()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, at int, words int, digest binary")
+    return texts.mapInArrow(run, "doc_id long, at int, words int, digest long")
 
 
 def repeated_passages(docs: DataFrame, work_dir: str, min_words: int = MIN_WORDS) -> DataFrame:
