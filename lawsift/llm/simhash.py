@@ -33,7 +33,8 @@ SEED = 42
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 # Fingerprints per shard that the top of the trees aims at, and per leaf inside a shard.
-SHARD_SIZE = 50_000
+# Each level of the top makes about a third more visits, and a shard takes a few megabytes.
+SHARD_SIZE = 200_000
 LEAF_SIZE = 256
 # Fingerprints that are brought to the driver to choose the splits, at most.
 SPLIT_SAMPLE = 20_000
