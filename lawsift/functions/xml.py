@@ -57,10 +57,9 @@ _INTEGER = re.compile(r"[+-]?[0-9]+")
 def _resolve(value: str) -> str:
     def one(m: re.Match) -> str:
         ref = m.group(1)
-        if ref.startswith("#x"):
-            return chr(int(ref[2:], 16))
         if ref.startswith("#"):
-            return chr(int(ref[1:]))
+            code = int(ref[2:], 16) if ref.startswith("#x") else int(ref[1:])
+            return chr(code) if code <= sys.maxunicode else "\ufffd"
         return _PREDEFINED[ref]
 
     return _REFERENCE.sub(one, value)

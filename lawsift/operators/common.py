@@ -26,7 +26,7 @@ def lookup_sizes(max_rows: int = BROADCAST_MAX_ROWS, **lookups: DataFrame) -> di
         df.limit(max_rows + 1)
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.length(F.to_json(F.struct(*df.columns)))), F.lit(0)).cast("long").alias("bytes"),
+            F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).cast("long").alias("bytes"),
         )
         .select(F.lit(name).alias("name"), "n", "bytes")
         for name, df in lookups.items()

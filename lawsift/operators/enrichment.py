@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lawsift.operators.common import top_k_per_group
 
@@ -51,10 +51,6 @@ def first_stat_per_pub(stats: DataFrame, pubs: DataFrame) -> DataFrame:
     )
 
 
-# Publication lists up to this size are pivoted into columns; longer ones use map lookups.
-PIVOT_MAX_PUBS = 10_000
-
-
 def max_pub_id(pubs: DataFrame) -> int:
     """Largest publication id over all publications (one tiny aggregate)."""
     row = pubs.agg(F.max("pub_id").alias("w")).collect()[0]
@@ -65,44 +61,26 @@ def max_pub_id(pubs: DataFrame) -> int:
     return int(row["w"])
 
 
-def listed_pub_ids(pubs: DataFrame, max_pubs: int = PIVOT_MAX_PUBS) -> list[int] | None:
-    """Distinct publication ids when there are at most ``max_pubs`` of them, else None."""
-    ids = pubs.select("pub_id").distinct().limit(max_pubs + 1).collect()
-    if len(ids) > max_pubs:
-        return None
-    return sorted(r["pub_id"] for r in ids)
-
-
 def popularity_vectors(first_stats: DataFrame, width: int) -> DataFrame:
     """Dense ``array<double>`` per document: element i is the popularity of publication i.
 
-    General form for any number of publications: a per-document map, read at every
-    index. ``pivot_popularity_vectors`` is the faster form for bounded publication lists.
+    A document's statistics are sorted by publication and the gaps between them filled
+    with nulls, so the plan is the same for any number of publications and any ids.
     """
     by_doc = first_stats.groupBy(*DOCUMENT_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("pub_id", "popular"))).alias("_by_pub")
-    )
-    return by_doc.select(
-        *DOCUMENT_KEY,
-        F.transform(
-            F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.try_element_at(F.col("_by_pub"), i)
-        ).alias(POPULARITY_ATTRIBUTE),
+        F.sort_array(F.collect_list(F.struct("pub_id", "popular"))).alias("_stats")
     )
+    listed = F.col("_stats")
+    none = F.lit(None).cast("double")
 
+    def with_gap(stat: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(listed, i - 1)["pub_id"], F.lit(-1))
+        return F.concat(F.array_repeat(none, stat["pub_id"] - before - 1), F.array(stat["popular"]))
 
-def pivot_popularity_vectors(stats: DataFrame, pub_ids: list[int], width: int) -> DataFrame:
-    """Dense vectors by pivoting the first statistic of each listed publication into columns.
-
-    ``stats`` are raw rows of one language. The pivot aggregates (document, publication)
-    with ``min_by(popular, ord)`` and then spreads publications into columns per
-    document; unlisted indexes are null.
-    """
-    pivoted = stats.groupBy(*DOCUMENT_KEY).pivot("pub_id", pub_ids).agg(F.min_by("popular", "ord"))
-    listed = set(pub_ids)
-    cells = [
-        F.col(f"`{i}`") if i in listed else F.lit(None).cast("double") for i in range(width)
-    ]
-    return pivoted.select(*DOCUMENT_KEY, F.array(*cells).cast("array<double>").alias(POPULARITY_ATTRIBUTE))
+    tail = F.array_repeat(none, F.lit(width - 1) - F.element_at(listed, -1)["pub_id"])
+    return by_doc.select(
+        *DOCUMENT_KEY, F.concat(F.flatten(F.transform(listed, with_gap)), tail).alias(POPULARITY_ATTRIBUTE)
+    )
 
 
 def pub_popularity_enricher(stats: DataFrame, pubs: DataFrame, fill: float | None = None) -> Enricher:
@@ -115,19 +93,8 @@ def pub_popularity_enricher(stats: DataFrame, pubs: DataFrame, fill: float | Non
     def enrich_step(docs: DataFrame, language: str) -> DataFrame:
         require_columns(docs)
         in_language = stats.where(F.col("language") == F.lit(language))
-        pub_ids = listed_pub_ids(pubs)
-        if pub_ids is not None:
-            # A bounded id list: its size is proven, so the publications are broadcast.
-            if not pub_ids:
-                raise ValueError("the publication list is empty")
-            if pub_ids[0] < 0:
-                raise ValueError("publication ids must not be negative")
-            width = pub_ids[-1] + 1
-            listed = in_language.join(F.broadcast(pubs.select("pub_id")), "pub_id", "left_semi")
-            vectors = pivot_popularity_vectors(listed, pub_ids, width)
-        else:
-            width = max_pub_id(pubs) + 1
-            vectors = popularity_vectors(first_stat_per_pub(in_language, pubs), width)
+        width = max_pub_id(pubs) + 1
+        vectors = popularity_vectors(first_stat_per_pub(in_language, pubs), width)
         empty = F.array_repeat(F.lit(None).cast("double"), width)
         base = docs.drop(POPULARITY_ATTRIBUTE) if POPULARITY_ATTRIBUTE in docs.columns else docs
         vector = F.coalesce(F.col(POPULARITY_ATTRIBUTE), empty)

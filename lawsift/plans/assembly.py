@@ -134,7 +134,9 @@ def run_assembly_job(
     outcome = status.select(
         *A.ROOT_KEY,
         "reason",
-        F.when(accepted, XML.splice_fragments(F.col("start"), frags)["content"]).alias("content"),
+        # A condition around a Python function does not keep rows from it, so rejected
+        # articles are handed over as null.
+        XML.splice_fragments(F.when(accepted, F.col("start")), frags)["content"].alias("content"),
         F.when(accepted, F.lit("assembled")).otherwise(F.lit("rejected")).alias("status"),
     )
     path = f"{out_dir}/outcome"

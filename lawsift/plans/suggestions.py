@@ -102,7 +102,7 @@ def _phrases(
     spark: SparkSession, tables_dir: str, suggestion_type: int = S.DEFAULT_SUGGESTION_TYPE, docs: DataFrame | None = None
 ) -> DataFrame:
     lk = lookups(spark, tables_dir)
-    docs = _fanout_documents(spark, tables_dir) if docs is None else spread(docs)
+    docs = _fanout_documents(spark, tables_dir) if docs is None else docs
     variants = S.numbering_variants(S.heading_rows(docs), lk.numerals)
     named = S.rendered_doc_names(S.weighted_headings(variants, lk.weights), lk.templates, suggestion_type)
     return S.phrase_expansions(named, lk.dictionary)
@@ -153,7 +153,7 @@ def document_suggestion_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def distinct_search_requests_per_pub(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct search phrases per publication."""
-    return S.distinct_search_requests_per_pub(suggestions(spark, tables_dir))
+    return S.distinct_search_requests_per_pub(_phrases(spark, tables_dir))
 
 
 def ambiguous_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

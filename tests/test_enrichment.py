@@ -110,15 +110,13 @@ def test_quantiles_on_small_groups(spark):
     assert got[(2, "en")][1] == pytest.approx(1e6, rel=0.01)
 
 
-def test_pivot_and_map_vectors_agree(spark, sf001):
-    stats = P._stats(spark, sf001).where("language = 'ru'")
-    pubs = P._pubs(spark, sf001)
-    width = E.max_pub_id(pubs) + 1
-    ids = E.listed_pub_ids(pubs)
-    assert ids is not None and E.listed_pub_ids(pubs, max_pubs=1) is None
-    pivoted = E.pivot_popularity_vectors(stats.join(pubs, "pub_id", "left_semi"), ids, width)
-    mapped = E.popularity_vectors(E.first_stat_per_pub(stats, pubs), width)
-    assert sorted(pivoted.collect()) == sorted(mapped.collect())
+def test_vectors_do_not_depend_on_how_far_apart_publications_are(spark):
+    stats = spark.createDataFrame(
+        [(1, 1, 1, 5.0), (1, 1, 20000, None), (1, 2, 0, 2.0)], "module_id int, doc_id long, pub_id int, popular double"
+    )
+    got = {r["doc_id"]: r["pub_popular"] for r in E.popularity_vectors(stats, 20001).collect()}
+    assert got[1] == [None, 5.0] + [None] * 19999
+    assert got[2] == [2.0] + [None] * 20000
 
 
 def test_fill_replaces_gaps(spark):
