@@ -24,7 +24,7 @@ UNITS = [
     "mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "t", "lb", "oz", "ml", "l", "s", "sec", "min", "h",
     "hours", "days", "weeks", "years", "meters", "metres", "kilometers", "kilometres", "miles", "feet", "inches",
     "grams", "kilograms", "pounds", "liters", "litres", "dollars", "euros", "cents", "percent", "degrees",
-]
+]
 
 
 # Numbers, with their separators, and capitalised words inside a sentence.
