@@ -275,13 +275,26 @@ def ordered_fragments(fragments: DataFrame) -> DataFrame:
     )
 
 
-def two_hop_path_counts(roots: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Children and grandchildren per article (null slots included), zero when none."""
-    counts = fragments.groupBy(*ROOT_KEY).agg(
-        F.count_if(F.col("level") == 1).alias("children"),
-        F.count_if(F.col("level") == 2).alias("grandchildren"),
+def two_hop_path_counts(eligible: DataFrame, roots: DataFrame, parts: DataFrame) -> DataFrame:
+    """Children and grandchildren per article (null slots included), zero when none.
+
+    Paths are counted without being listed: every node's existing targets are added up
+    once, and an article's grandchildren are the sum of that over the nodes it links to.
+    """
+    copies = parts.groupBy(F.col("module_id").alias("module_to"), F.col("id").alias("id_to")).agg(F.count(F.lit(1)).alias("copies"))
+    outgoing = (
+        eligible.join(copies, ["module_to", "id_to"])
+        .groupBy(F.col("module_from").alias("module_id"), F.col("id_from").alias("id"))
+        .agg(F.sum("copies").alias("children"))
+    )
+    next_hop = outgoing.select(F.col("module_id").alias("module_to"), F.col("id").alias("id_to"), "children")
+    second = (
+        eligible.join(_root_keys(roots), ["module_from", "id_from"], "left_semi")
+        .join(next_hop, ["module_to", "id_to"])
+        .groupBy(F.col("module_from").alias("module_id"), F.col("id_from").alias("id"))
+        .agg(F.sum("children").alias("grandchildren"))
     )
-    return roots.select(*ROOT_KEY).join(counts, ROOT_KEY, "left").select(
+    return roots.select(*ROOT_KEY).join(outgoing, ROOT_KEY, "left").join(second, ROOT_KEY, "left").select(
         *ROOT_KEY,
         F.coalesce("children", F.lit(0)).cast("long").alias("children"),
         F.coalesce("grandchildren", F.lit(0)).cast("long").alias("grandchildren"),

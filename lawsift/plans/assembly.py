@@ -62,7 +62,7 @@ def ordered_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def two_hop_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Children and grandchildren per article."""
     t = tables(spark, tables_dir)
-    return A.two_hop_path_counts(t.roots, _fragments(t))
+    return A.two_hop_path_counts(_eligible(t), t.roots, t.parts)
 
 
 def link_hub_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
