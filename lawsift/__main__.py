@@ -1,6 +1,6 @@
 """Command line: run a job or write a report.
 
-    python -m lawsift suggestions --tables DIR --out DIR [--suggestion-type 4] [--run-date 2026-12-01]
+    python -m lawsift suggestions --tables DIR --out DIR [--suggestion-type 4] [--run-date 2026-12-01] [--incremental]
     python -m lawsift assembly    --tables DIR --out DIR
     python -m lawsift enrichment  --tables DIR --out DIR [--language ru]
     python -m lawsift updates     --tables DIR --out DIR
@@ -58,6 +58,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         if name == "suggestions":
             p.add_argument("--suggestion-type", type=int, default=4)
             p.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
+            p.add_argument("--incremental", action="store_true", help="add only suggestions that the table lacks")
         if name == "enrichment":
             p.add_argument("--language", default="ru")
     p = sub.add_parser("report")
@@ -77,7 +78,12 @@ def main(argv: list[str] | None = None, spark=None) -> str:
         spark = build_session(app_name=f"lawsift-{args.command}")
     if args.command == "suggestions":
         run = suggestions.run_suggestion_job(
-            spark, args.tables, args.out, suggestion_type_id=args.suggestion_type, run_date=args.run_date
+            spark,
+            args.tables,
+            args.out,
+            suggestion_type_id=args.suggestion_type,
+            run_date=args.run_date,
+            incremental=args.incremental,
         )
         return f"{run.count} suggestions in {run.suggestions_path}"
     if args.command == "assembly":

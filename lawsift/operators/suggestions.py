@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from lawsift.functions import text as X
+from lawsift.operators.common import top_k_per_group
 
 HEADING_COLUMNS = [
     "module_id",
@@ -357,3 +358,17 @@ def ambiguous_search_requests(suggestions: DataFrame) -> DataFrame:
         )
         .where(F.col("documents") > 1)
     )
+
+
+def autocomplete_completions(suggestions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best search phrases of a publication for everything a user may have typed so far.
+
+    Prefixes are those of the lower-cased phrase, the whole phrase included; phrases come
+    back as written. A phrase ranks by its greatest weight, ties by its text.
+    """
+    phrases = suggestions.groupBy("pub_id", "search_request").agg(F.max("request_count").alias("request_count"))
+    folded = phrases.withColumn("_folded", X.fold_case("search_request")).where(F.length("_folded") > 0)
+    typed = folded.withColumn("_chars", F.explode(F.sequence(F.lit(1), F.length("_folded"))))
+    prefixes = typed.select("pub_id", F.expr("substring(_folded, 1, _chars)").alias("prefix"), "search_request", "request_count")
+    best = top_k_per_group(prefixes, ["pub_id", "prefix"], [F.col("request_count").desc()], k, ["search_request"])
+    return best.select("pub_id", "prefix", "rank", "search_request", "request_count")

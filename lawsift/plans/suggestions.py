@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from lawsift import schemas
 from lawsift.operators import law_index as L
 from lawsift.operators import suggestions as S
 from lawsift.operators.common import bounded_broadcast, spread
 from lawsift.session import run_dir
 from lawsift.sources import sinks
-from lawsift.sources.tables import load_suggestion_lookups, read_table
+from lawsift.sources.tables import load_suggestion_lookups, read_table, read_written
 
 PROCEDURE_TYPE = "law_article"
 CONSUMER_TYPE = "send_to_analyze"
@@ -161,6 +162,13 @@ def ambiguous_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.ambiguous_search_requests(suggestions(spark, tables_dir))
 
 
+def autocomplete_completions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Write the table that autocomplete looks prefixes up in, and return it."""
+    path = f"{run_dir(spark, 'completions')}/completions"
+    sinks.write_table(S.autocomplete_completions(suggestions(spark, tables_dir), k), path)
+    return spark.read.parquet(path)
+
+
 def law_document_scan(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Law documents of weighted groups that are in force on ``run_date``."""
     raw = load_suggestion_lookups(spark, tables_dir)
@@ -200,9 +208,14 @@ def payloads(suggestion_rows: DataFrame) -> DataFrame:
 
 
 class SuggestionRun(NamedTuple):
-    """Outputs of one suggestion run and how many suggestions it produced."""
+    """Outputs of one suggestion run and how many suggestions it produced.
+
+    ``produced_path`` holds this run's own suggestions: the whole table after a full run,
+    the added rows after an incremental one.
+    """
 
     suggestions_path: str
+    produced_path: str
     payloads_path: str
     run_history_path: str
     count: int
@@ -216,6 +229,7 @@ def run_suggestion_job(
     run_date: dt.date | None = None,
     payload_format: str = "parquet",
     payload_options: dict[str, str] | None = None,
+    incremental: bool = False,
 ) -> SuggestionRun:
     """Run the whole suggestion job.
 
@@ -223,6 +237,10 @@ def run_suggestion_job(
     suggestions table, publishes one payload per suggestion and appends the run's
     suggestion count to the run history. The count is observed while the table is
     written, so it costs no extra pass.
+
+    A full run replaces the suggestions table. An ``incremental`` run publishes and counts
+    only suggestions that the table lacks, and appends them to it. They join the table
+    last, so a run that fails before is repeated as a whole.
     """
     docs = law_documents(spark, tables_dir)
     if run_date is not None:
@@ -230,14 +248,21 @@ def run_suggestion_job(
     rows = suggestions(spark, tables_dir, suggestion_type_id, docs)
     observed = Observation("suggestions")
     table = f"{out_dir}/suggestions"
-    sinks.write_table(rows.observe(observed, F.count(F.lit(1)).alias("rows")), table)
+    produced = table
+    if incremental:
+        known = read_written(spark, table, schemas.SUGGESTIONS).select("id")
+        rows = rows.join(known, "id", "left_anti")
+        produced = run_dir(spark, "added-suggestions")
+    sinks.write_table(rows.observe(observed, F.count(F.lit(1)).alias("rows")), produced)
     count = int(observed.get["rows"])
-    written = spark.read.parquet(table)
+    written = spark.read.parquet(produced)
     sink = f"{out_dir}/payloads"
     sinks.write_messages(payloads(written), sink, payload_format, **(payload_options or {}))
     history = f"{out_dir}/run_history"
     sinks.append_run_count(spark, history, PROCEDURE_TYPE, MODIFIED_FIELD, count)
-    return SuggestionRun(table, sink, history, count)
+    if incremental:
+        sinks.write_table(written, table, mode="append")
+    return SuggestionRun(table, produced, sink, history, count)
 
 
 def build_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,16 +283,6 @@ def suggestion_run_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run.run_history_path).select("procedure_type", "modified_field", "suggestion_count")
 
 
-def append_new_suggestions(current: DataFrame, table: str, run_tag: str) -> str:
-    """Append to the suggestions ``table`` only rows whose id it does not hold yet."""
-    spark = current.sparkSession
-    known = spark.read.parquet(table).select("id")
-    fresh = current.join(known, "id", "left_anti")
-    path = f"{table}/run_id={run_tag}"
-    fresh.write.mode("append").parquet(path)
-    return path
-
-
 def retired_suggestions(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Suggestions to withdraw from the search index after re-indexing.
 
@@ -286,12 +301,12 @@ def retired_suggestions(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
 def new_suggestions(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Incremental run: suggestions that an earlier run (documents indexed before ``cutoff``) lacks.
 
-    The earlier run is written to the suggestions table first; the current run then
+    The earlier run is written to the suggestions table first; an incremental run then
     reads its ids and appends only the new suggestions, which are returned.
     """
-    table = f"{run_dir(spark, 'incremental')}/suggestions"
+    out_dir = run_dir(spark, "incremental")
     docs = law_documents(spark, tables_dir)
     earlier = suggestions(spark, tables_dir, docs=docs.where(F.col("indexed_at") < F.lit(cutoff)))
-    earlier.write.mode("overwrite").parquet(f"{table}/run_id=earlier")
-    path = append_new_suggestions(suggestions(spark, tables_dir), table, "current")
-    return spark.read.parquet(path).select(*S.SUGGESTION_COLUMNS)
+    sinks.write_table(earlier, f"{out_dir}/suggestions")
+    run = run_suggestion_job(spark, tables_dir, out_dir, incremental=True)
+    return spark.read.parquet(run.produced_path).select(*S.SUGGESTION_COLUMNS)

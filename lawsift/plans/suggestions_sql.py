@@ -309,3 +309,22 @@ SELECT pub_id, search_request, count(DISTINCT (module_id, doc_id)) AS documents,
 FROM suggestions GROUP BY pub_id, search_request
 HAVING count(DISTINCT (module_id, doc_id)) > 1"""
 )
+
+AUTOCOMPLETE_COMPLETIONS_SQL = (
+    _with(*_CHAIN, SUGGESTIONS)
+    + """,
+phrases AS (
+  SELECT pub_id, search_request, max(request_count) AS request_count
+  FROM suggestions GROUP BY pub_id, search_request
+),
+prefixes AS (
+  SELECT pub_id, search_request, request_count, lower(search_request) AS folded,
+         unnest(range(1, length(lower(search_request)) + 1)) AS chars
+  FROM phrases
+)
+SELECT pub_id, substr(folded, 1, chars) AS prefix,
+       CAST(row_number() OVER (PARTITION BY pub_id, substr(folded, 1, chars)
+                               ORDER BY request_count DESC, search_request) AS INTEGER) AS rank,
+       search_request, request_count
+FROM prefixes QUALIFY rank <= 10"""
+)

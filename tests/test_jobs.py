@@ -1,7 +1,8 @@
 """The job runners as a user calls them: outputs land where they should and add up."""
 
-from lawsift.plans import assembly, enrichment, suggestions, updates
+from lawsift.plans import assembly, enrichment, suggestions, suggestions_sql, updates
 from lawsift.sources.tables import read_table
+from oracle import assert_same_rows
 
 
 def test_suggestion_job_outputs(spark, sf0001, scratch):
@@ -14,6 +15,21 @@ def test_suggestion_job_outputs(spark, sf0001, scratch):
     assert [r.suggestion_count for r in history] == [run.count, run.count]
 
 
+def test_incremental_runs_extend_the_table_of_a_full_run(spark, sf0001, scratch):
+    for name in ("law_documents", "roman_numerals", "law_weights", "doc_name_templates", "phrase_dictionary"):
+        rows = read_table(spark, sf0001, name)
+        earlier = rows.where("doc_id % 2 = 0") if name == "law_documents" else rows
+        earlier.write.parquet(f"{scratch}/earlier/{name}.parquet")
+    first = suggestions.run_suggestion_job(spark, f"{scratch}/earlier", scratch)
+    added = suggestions.run_suggestion_job(spark, sf0001, scratch, incremental=True)
+    again = suggestions.run_suggestion_job(spark, sf0001, scratch, incremental=True)
+    table = spark.read.parquet(first.suggestions_path)
+    assert min(first.count, added.count) > 0 and again.count == 0
+    assert table.count() == first.count + added.count
+    assert spark.read.parquet(added.run_history_path).count() == 3
+    assert_same_rows(table, sf0001, suggestions_sql.BUILD_SUGGESTIONS_SQL)
+
+
 def test_dated_suggestion_run_reads_documents_in_force(spark, sf0001, scratch):
     full = suggestions.run_suggestion_job(spark, sf0001, scratch + "/all")
     dated = suggestions.run_suggestion_job(spark, sf0001, scratch + "/dated", run_date=suggestions.DEFAULT_RUN_DATE)

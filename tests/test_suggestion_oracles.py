@@ -26,6 +26,7 @@ CASES = [
     ("retired_suggestions", P.retired_suggestions, Q.RETIRED_SUGGESTIONS_SQL),
     ("reindexed_heading_changes", P.reindexed_heading_changes, Q.REINDEXED_HEADING_CHANGES_SQL),
     ("law_group_profile", P.law_group_profile, Q.LAW_GROUP_PROFILE_SQL),
+    ("autocomplete_completions", P.autocomplete_completions, Q.AUTOCOMPLETE_COMPLETIONS_SQL),
     ("ambiguous_search_requests", P.ambiguous_search_requests, Q.AMBIGUOUS_SEARCH_REQUESTS_SQL),
 ]
 
