@@ -111,147 +111,41 @@ def _validity(with_validity: bool) -> list:
     return [ok.alias("well_formed")]
 
 
-def child_fragments(
-    eligible: DataFrame, roots: DataFrame, parts: DataFrame, with_validity: bool = False
-) -> DataFrame:
-    """First hop: every eligible link from an article to an existing part, with its text."""
-    first = eligible.join(_root_keys(roots), ["module_from", "id_from"], "left_semi")
-    joined = first.join(_part_texts(parts, with_validity), ["module_to", "id_to"])
-    return joined.select(
+def child_paths(eligible: DataFrame, roots: DataFrame) -> DataFrame:
+    """First hop, keys only: every eligible link that starts at an article."""
+    return eligible.join(_root_keys(roots), ["module_from", "id_from"], "left_semi").select(
         F.col("module_from").alias("module_id"),
         F.col("id_from").alias("id"),
+        F.lit(1).alias("level"),
+        F.lit(None).cast("long").alias("first_link_id"),
         "link_id",
         "num",
         "module_to",
         "id_to",
-        build_fragment(F.col("title"), F.col("body"), F.col("num")).alias("fragment"),
-        *_validity(with_validity),
     )
 
 
-def grandchild_fragments(
-    eligible: DataFrame, roots: DataFrame, parts: DataFrame, with_validity: bool = False
-) -> DataFrame:
-    """Second hop: article -> any node -> existing part, placed at the second link's slot.
+def grandchild_paths(eligible: DataFrame, roots: DataFrame) -> DataFrame:
+    """Second hop, keys only: article -> any node -> target, placed at the second link's slot.
 
-    No cycle check and no de-duplication: two paths give two fragments. The middle
-    node need not exist as a part. Keys are joined first; texts are attached last.
+    No cycle check and no de-duplication: two paths give two fragments. The middle node
+    need not exist as a part.
     """
-    first = (
-        eligible.join(_root_keys(roots), ["module_from", "id_from"], "left_semi")
-        .select(
-            F.col("module_from").alias("module_id"),
-            F.col("id_from").alias("id"),
-            F.col("link_id").alias("first_link_id"),
-            F.col("module_to").alias("mid_module"),
-            F.col("id_to").alias("mid_id"),
-        )
-    )
-    second = eligible.select(
-        F.col("module_from").alias("mid_module"),
-        F.col("id_from").alias("mid_id"),
-        "link_id",
-        "num",
-        "module_to",
-        "id_to",
-    )
-    paths = first.join(second, ["mid_module", "mid_id"])
-    joined = paths.join(_part_texts(parts, with_validity), ["module_to", "id_to"])
-    return joined.select(
-        "module_id",
-        "id",
-        "first_link_id",
-        "link_id",
-        "num",
-        "module_to",
-        "id_to",
-        build_fragment(F.col("title"), F.col("body"), F.col("num")).alias("fragment"),
-        *_validity(with_validity),
-    )
-
-
-def all_fragments(children: DataFrame, grandchildren: DataFrame) -> DataFrame:
-    """Both hops in one frame, tagged with their level (1 or 2)."""
-    extra = ["well_formed"] if "well_formed" in children.columns else []
-    first = children.select(
-        "module_id",
-        "id",
-        F.lit(1).alias("level"),
-        F.lit(None).cast("long").alias("first_link_id"),
-        "link_id",
-        "num",
-        "module_to",
-        "id_to",
-        "fragment",
-        *extra,
-    )
-    second = grandchildren.select(
+    first = child_paths(eligible, roots).select(
         "module_id",
         "id",
         F.lit(2).alias("level"),
-        "first_link_id",
-        "link_id",
-        "num",
-        "module_to",
-        "id_to",
-        "fragment",
-        *extra,
+        F.col("link_id").alias("first_link_id"),
+        F.col("module_to").alias("module_from"),
+        F.col("id_to").alias("id_from"),
     )
-    return first.unionByName(second)
+    second = eligible.select("module_from", "id_from", "link_id", "num", "module_to", "id_to")
+    return first.join(second, ["module_from", "id_from"]).select(*FRAGMENT_COLUMNS)
 
 
 def fragment_paths(eligible: DataFrame, roots: DataFrame) -> DataFrame:
-    """Key-only paths of both hops: (root, level, first_link_id, link_id, num, target).
-
-    Narrow link rows are joined here; part texts are attached afterwards in one join.
-    """
-    first = eligible.join(_root_keys(roots), ["module_from", "id_from"], "left_semi").select(
-        F.col("module_from").alias("module_id"),
-        F.col("id_from").alias("id"),
-        "link_id",
-        "num",
-        "module_to",
-        "id_to",
-    )
-    children = first.select(
-        "module_id",
-        "id",
-        F.lit(1).alias("level"),
-        F.lit(None).cast("long").alias("first_link_id"),
-        "link_id",
-        "num",
-        "module_to",
-        "id_to",
-    )
-    second = eligible.select(
-        F.col("module_from").alias("mid_module"),
-        F.col("id_from").alias("mid_id"),
-        F.col("link_id").alias("second_link_id"),
-        F.col("num").alias("second_num"),
-        F.col("module_to").alias("target_module"),
-        F.col("id_to").alias("target_id"),
-    )
-    grandchildren = (
-        first.select(
-            "module_id",
-            "id",
-            F.col("link_id").alias("first_link_id"),
-            F.col("module_to").alias("mid_module"),
-            F.col("id_to").alias("mid_id"),
-        )
-        .join(second, ["mid_module", "mid_id"])
-        .select(
-            "module_id",
-            "id",
-            F.lit(2).alias("level"),
-            "first_link_id",
-            F.col("second_link_id").alias("link_id"),
-            F.col("second_num").alias("num"),
-            F.col("target_module").alias("module_to"),
-            F.col("target_id").alias("id_to"),
-        )
-    )
-    return children.unionByName(grandchildren)
+    """The paths of both hops, tagged with their level (1 or 2)."""
+    return child_paths(eligible, roots).unionByName(grandchild_paths(eligible, roots))
 
 
 def fragments_of_paths(paths: DataFrame, parts: DataFrame, with_validity: bool = False) -> DataFrame:
@@ -264,6 +158,16 @@ def fragments_of_paths(paths: DataFrame, parts: DataFrame, with_validity: bool =
     )
 
 
+def child_fragments(eligible: DataFrame, roots: DataFrame, parts: DataFrame) -> DataFrame:
+    """First hop: every eligible link from an article to an existing part, with its text."""
+    return fragments_of_paths(child_paths(eligible, roots), parts).drop("level", "first_link_id")
+
+
+def grandchild_fragments(eligible: DataFrame, roots: DataFrame, parts: DataFrame) -> DataFrame:
+    """Second hop: every path over two eligible links to an existing part, with its text."""
+    return fragments_of_paths(grandchild_paths(eligible, roots), parts).drop("level")
+
+
 def ordered_fragments(fragments: DataFrame) -> DataFrame:
     """Application order per article: children before grandchildren, each by slot."""
     order = Window.partitionBy(*ROOT_KEY).orderBy(*FRAGMENT_ORDER)
@@ -321,6 +225,38 @@ def dangling_links(eligible: DataFrame, roots: DataFrame, parts: DataFrame) -> D
     )
 
 
+def part_depths(eligible: DataFrame, roots: DataFrame, work_dir: str) -> DataFrame:
+    """Links in the shortest chain from any article to every node that one reaches.
+
+    Returns ``module_id, id, hops``. Each round follows the links of the nodes found last
+    and writes the new ones to ``work_dir``, a new folder on shared storage, so a node is
+    expanded once, cycles end, and plans stay short however long the chains are.
+    """
+    spark = eligible.sparkSession
+    eligible.select("module_from", "id_from", "module_to", "id_to").distinct().write.parquet(f"{work_dir}/edges")
+    edges = spark.read.parquet(f"{work_dir}/edges")
+    schema = "module_id int, id bigint, hops int"
+    last, found, hops = roots.select(*ROOT_KEY), None, 0
+    while hops == 0 or not last.isEmpty():
+        hops += 1
+        reached = (
+            edges.join(_root_keys(last), ["module_from", "id_from"], "left_semi")
+            .select(F.col("module_to").alias("module_id"), F.col("id_to").alias("id"))
+            .distinct()
+        )
+        new = reached if found is None else reached.join(found, ROOT_KEY, "left_anti")
+        new.write.parquet(f"{work_dir}/reached/hops={hops}")
+        found = spark.read.schema(schema).parquet(f"{work_dir}/reached")
+        last = found.where(F.col("hops") == hops)
+    return found
+
+
+def unindexed_parts(depths: DataFrame, parts: DataFrame) -> DataFrame:
+    """Parts whose text reaches no article: more than two links deep, or (null ``hops``) not linked at all."""
+    rows = parts.select(*ROOT_KEY).join(depths, ROOT_KEY, "left")
+    return rows.where(F.col("hops").isNull() | (F.col("hops") > 2)).select(*ROOT_KEY, "hops")
+
+
 def with_fragment_validity(fragments: DataFrame) -> DataFrame:
     """Fragments with a ``well_formed`` flag (kept if the fragments already carry one)."""
     if "well_formed" in fragments.columns:
@@ -346,13 +282,14 @@ def fragment_lists(fragments: DataFrame) -> DataFrame:
 def assembly_status(roots: DataFrame, lists: DataFrame) -> DataFrame:
     """Each article with its start text, ordered fragments and the reason it is rejected (or null)."""
     start = F.coalesce("xml_content", "content")
-    joined = roots.select(*ROOT_KEY, start.alias("start")).join(lists, ROOT_KEY, "left")
+    # Checked before the join, so each article is parsed once however the reason is used.
+    checked = roots.select(*ROOT_KEY, start.alias("start")).withColumn("root_ok", XML.well_formed(F.col("start")))
     reason = (
         F.when(F.col("start").isNull(), "missing_content")
-        .when(~XML.well_formed(F.col("start")), "malformed_root")
+        .when(~F.col("root_ok"), "malformed_root")
         .when(~F.coalesce("fragments_ok", F.lit(True)), "malformed_fragment")
     )
-    return joined.withColumn("reason", reason)
+    return checked.join(lists, ROOT_KEY, "left").withColumn("reason", reason).drop("root_ok")
 
 
 def ordered_fragment_list(status: DataFrame) -> F.Column:

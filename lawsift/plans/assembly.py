@@ -81,6 +81,12 @@ def malformed_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.malformed_fragments(_fragments(tables(spark, tables_dir), with_validity=True))
 
 
+def unindexed_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts that assembly never places, with how many links deep they lie."""
+    t = tables(spark, tables_dir)
+    return A.unindexed_parts(A.part_depths(_eligible(t), t.roots, run_dir(spark, "part-depths")), t.parts)
+
+
 def root_anchor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered anchors per article and slot value."""
     return A.root_anchor_inventory(tables(spark, tables_dir).roots)
