@@ -5,7 +5,11 @@
     python -m lawsift enrichment  --tables DIR --out DIR [--language ru]
     python -m lawsift updates     --tables DIR --out DIR
     python -m lawsift report NAME --tables DIR --out DIR
+    python -m lawsift stream-suggestions --inbox DIR --tables DIR --out DIR --checkpoint DIR [--catch-up]
+    python -m lawsift stream-updates     --inbox DIR --out DIR --checkpoint DIR [--catch-up]
 
+The streams process Parquet files as they land in ``--inbox``; started again with the same
+checkpoint they go on where they stopped. ``--catch-up`` ends them when no file is left.
 ``report`` writes any report of ``lawsift.plans`` (for example ``unmatched_headings``
 or ``link_hub_fanout``) as Parquet. The session takes the cluster's usual Spark
 settings (``spark-defaults.conf``, ``spark-submit --conf``); jobs write under ``--out``.
@@ -19,6 +23,7 @@ import inspect
 import sys
 
 from lawsift.plans import assembly, enrichment, suggestions, updates
+from lawsift.streaming import factoids as factoid_stream, suggestions as suggestion_stream
 
 REPORT_MODULES = (suggestions, assembly, enrichment, updates)
 
@@ -61,6 +66,15 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
             p.add_argument("--incremental", action="store_true", help="add only suggestions that the table lacks")
         if name == "enrichment":
             p.add_argument("--language", default="ru")
+    for name in ("stream-suggestions", "stream-updates"):
+        p = sub.add_parser(name)
+        p.add_argument("--inbox", required=True, help="folder in which files with new rows land")
+        if name == "stream-suggestions":
+            p.add_argument("--tables", required=True, help="folder with the lookup tables")
+        p.add_argument("--out", required=True)
+        p.add_argument("--checkpoint", required=True, help="folder that keeps the stream's progress")
+        p.add_argument("--trigger", default=factoid_stream.DEFAULT_TRIGGER, help="time between batches")
+        p.add_argument("--catch-up", action="store_true", help="stop when all files have been processed")
     p = sub.add_parser("report")
     reports = sorted({n for m in REPORT_MODULES for n in dir(m) if is_report(getattr(m, n))})
     p.add_argument("name", choices=reports, metavar="NAME", help="one of: " + ", ".join(reports))
@@ -94,6 +108,16 @@ def main(argv: list[str] | None = None, spark=None) -> str:
     if args.command == "updates":
         tables = updates.run_update_job(spark, args.tables, args.out)
         return f"factoid table in {tables.factoids}, rejects in {tables.rejects}"
+    if args.command.startswith("stream-"):
+        when = {"trigger_interval": args.trigger, "available_now": args.catch_up}
+        if args.command == "stream-suggestions":
+            docs = suggestion_stream.read_document_files(spark, args.inbox)
+            query, out = suggestion_stream.start_suggestions(docs, args.tables, args.out, args.checkpoint, **when)
+        else:
+            messages = factoid_stream.read_message_files(spark, args.inbox)
+            query, out = factoid_stream.start_updates(messages, args.out, args.checkpoint, **when)
+        query.awaitTermination()
+        return f"stream ended; tables in {', '.join(out)}"
     path = f"{args.out.rstrip('/')}/{args.name}"
     find_report(args.name)(spark, args.tables).write.mode("overwrite").parquet(path)
     return f"{args.name} in {path}"

@@ -44,12 +44,12 @@ def write_messages(payloads: DataFrame, sink: str, fmt: str = "parquet", **optio
 
 
 def append_run_count(
-    spark: SparkSession, path: str, procedure_type: str, modified_field: str, count: int
+    spark: SparkSession, path: str, procedure_type: str, modified_field: str, count: int, mode: str = "append"
 ) -> DataFrame:
-    """Append one row to the run-history table and return that row."""
+    """Add one row to the run-history table and return that row."""
     row = spark.createDataFrame(
         [(procedure_type, modified_field, int(count), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         RUN_HISTORY,
     )
-    row.write.mode("append").parquet(path)
+    row.write.mode(mode).parquet(path)
     return row

@@ -1,6 +1,6 @@
 """The job runners as a user calls them: outputs land where they should and add up."""
 
-from lawsift.plans import assembly, enrichment, suggestions, suggestions_sql, updates
+from lawsift.plans import assembly, enrichment, suggestions, suggestions_sql, updates, updates_sql
 from lawsift.sources.tables import read_table
 from oracle import assert_same_rows
 
@@ -72,3 +72,13 @@ def test_command_line(spark, sf0001, scratch):
     assert "rejects in" in main(["updates", "--tables", sf0001, "--out", scratch + "/u"], spark=spark)
     out = main(["report", "link_hub_fanout", "--tables", sf0001, "--out", scratch + "/r"], spark=spark)
     assert spark.read.parquet(scratch + "/r/link_hub_fanout").count() > 0 and "link_hub_fanout" in out
+
+
+def test_update_stream_from_the_command_line(spark, sf0001, scratch):
+    from lawsift.__main__ import main
+
+    read_table(spark, sf0001, "factoid_messages").write.parquet(f"{scratch}/inbox")
+    folders = ["--inbox", f"{scratch}/inbox", "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/checkpoint"]
+    main(["stream-updates", *folders, "--catch-up"], spark)
+    got = updates.current_factoids(spark, f"{scratch}/out/factoids")
+    assert_same_rows(got, sf0001, updates_sql.FACTOID_STATE_SQL)
