@@ -22,10 +22,10 @@ import datetime as dt
 import inspect
 import sys
 
-from lawsift.plans import assembly, enrichment, suggestions, updates
+from lawsift.plans import assembly, enrichment, refresh, suggestions, updates
 from lawsift.streaming import factoids as factoid_stream, suggestions as suggestion_stream
 
-REPORT_MODULES = (suggestions, assembly, enrichment, updates)
+REPORT_MODULES = (suggestions, refresh, assembly, enrichment, updates)
 
 
 def is_report(fn) -> bool:

@@ -24,6 +24,14 @@ LAW_DOCUMENTS = T.StructType(
     ]
 )
 
+LAW_REMOVALS = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("module_id", T.IntegerType()),
+        T.StructField("removed_at", T.TimestampType()),
+    ]
+)
+
 ROMAN_NUMERALS = T.StructType(
     [
         T.StructField("ord", T.IntegerType()),
@@ -128,6 +136,7 @@ FACTOID_MESSAGES = T.StructType(
 
 TABLES: dict[str, T.StructType] = {
     "law_documents": LAW_DOCUMENTS,
+    "law_removals": LAW_REMOVALS,
     "roman_numerals": ROMAN_NUMERALS,
     "law_weights": LAW_WEIGHTS,
     "doc_name_templates": DOC_NAME_TEMPLATES,
