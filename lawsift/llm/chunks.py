@@ -122,8 +122,11 @@ def repeated_passages(docs: DataFrame, work_dir: str, min_words: int = MIN_WORDS
 
     Returns ``doc_id, first_word, words, first_doc_id, duplicate``: where a passage stands
     in its text, the smallest id among the documents that share one of its chunks, and
-    whether an earlier document has it already (so this copy can go). As boundaries depend
-    on content, a repeated passage is reported without the parts of chunks at its ends.
+    whether this copy can go because earlier documents have every chunk of it. A passage of
+    which they have only a part of ``min_words`` or more gives one row for that part and
+    others for the rest, which may be shorter; smaller parts are never cut out. As
+    boundaries depend on content, a repeated passage is reported without the parts of
+    chunks at its ends.
     Chunks are written to ``work_dir``, a new folder on shared storage.
     """
     spark = docs.sparkSession
@@ -137,17 +140,38 @@ def repeated_passages(docs: DataFrame, work_dir: str, min_words: int = MIN_WORDS
     )
     repeated = found.join(shared, "digest").select("doc_id", "at", "words", "first_doc_id").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("at")
-    starts = F.when(F.col("at") == F.lag(F.col("at") + F.col("words")).over(in_order), 0).otherwise(1)
-    runs = repeated.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
+    follows = F.col("at") == F.lag(F.col("at") + F.col("words")).over(in_order)
+    marked = repeated.withColumn("earlier", F.col("first_doc_id") < F.col("doc_id")).select(
+        "*",
+        F.when(follows, 0).otherwise(1).alias("new_run"),
+        F.when(follows & F.col("earlier").eqNullSafe(F.lag("earlier").over(in_order)), 0).otherwise(1).alias("new_part"),
+    )
+    parts = (
+        marked.select("*", F.sum("new_run").over(in_order).alias("run"), F.sum("new_part").over(in_order).alias("part"))
+        .groupBy("doc_id", "run", "part")
+        .agg(
+            F.min("at").alias("at"),
+            F.sum("words").alias("words"),
+            F.min("first_doc_id").alias("first_doc_id"),
+            F.first("earlier").alias("earlier"),
+        )
+        .withColumn("duplicate", F.col("earlier") & (F.col("words") >= min_words))
+    )
+    # Parts too short to be removed join their neighbours that stay.
+    in_run = Window.partitionBy("doc_id", "run")
+    changes = F.when(F.col("duplicate").eqNullSafe(F.lag("duplicate").over(in_run.orderBy("at"))), 0).otherwise(1)
     return (
-        runs.groupBy("doc_id", "run")
+        parts.select("*", changes.alias("new_passage"), F.sum("words").over(in_run).alias("run_words"))
+        .where(F.col("run_words") >= min_words)
+        .withColumn("passage", F.sum("new_passage").over(in_run.orderBy("at")))
+        .groupBy("doc_id", "run", "passage")
         .agg(
             F.min("at").alias("first_word"),
             F.sum("words").alias("words"),
             F.min("first_doc_id").alias("first_doc_id"),
+            F.first("duplicate").alias("duplicate"),
         )
-        .where(F.col("words") >= min_words)
-        .select("doc_id", "first_word", "words", "first_doc_id", (F.col("first_doc_id") < F.col("doc_id")).alias("duplicate"))
+        .select("doc_id", "first_word", "words", "first_doc_id", "duplicate")
     )
 
 
