@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lawsift.llm.text import WINDOW, WORD_GAP, window_hashes
 from lawsift.operators.common import bounded_broadcast
 
-MIN_LITERALS = 5
+# Words that aligned windows must share before other values may differ.
+MIN_SHARED = 5
 # Matching windows that prove a leak: these many, or half of a shorter question.
 MIN_MATCHES = 6
 MIN_COVERAGE = 0.5
@@ -66,13 +67,13 @@ def _window(words: Column, at: Column) -> Column:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Template windows of every question (item_id, text): ``item_id, item_at, h, template, asked, windows``.
 
-    ``asked`` are the words behind the template. A text shorter than a window is one
-    window. Windows in which too few words are literal would match by chance and are left out.
+    ``asked`` are the lower-case words behind the template. A text shorter than a window is
+    one window.
     """
     words = _texts(benchmark, "item_id").select(
-        "item_id", _template_words(F.col("text")).alias("all_template"), _plain_words(F.col("text")).alias("all_words")
+        "item_id", _template_words(F.col("text")).alias("all_template"), _plain_words(F.lower("text")).alias("all_words")
     )
-    cut = words.select("*", F.posexplode(window_hashes(F.col("all_template"))).alias("item_at", "h")).select(
+    return words.select("*", F.posexplode(window_hashes(F.col("all_template"))).alias("item_at", "h")).select(
         "item_id",
         "item_at",
         "h",
@@ -80,8 +81,6 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         _window(F.col("all_words"), F.col("item_at")).alias("asked"),
         F.greatest(F.size("all_template") - (WINDOW - 1), F.lit(1)).alias("windows"),
     )
-    literal = F.size(F.filter("template", lambda word: ~word.startswith("#")))
-    return cut.where(literal >= F.least(F.lit(MIN_LITERALS), F.size("template")))
 
 
 def _consistent(template: Column, asked: Column, said: Column) -> Column:
@@ -91,6 +90,27 @@ def _consistent(template: Column, asked: Column, said: Column) -> Column:
     return (distinct[0] == distinct[1]) & (distinct[0] == distinct[2])
 
 
+def _aligned(windows: DataFrame) -> DataFrame:
+    """The matching windows (doc_id, item_id, item_at, windows) that are no chance matches.
+
+    Windows that lie alike in both texts are judged together. They count if they share
+    enough words, so questions full of numbers and units are found by all their windows.
+    Otherwise only those count whose values are the same in both texts.
+    """
+    cells = F.transform(
+        F.arrays_zip(F.col("template").alias("t"), F.col("asked").alias("a"), F.col("said").alias("s")),
+        lambda x, i: F.struct((F.col("item_at") + i).alias("place"), x["t"].alias("t"), x["a"].alias("a"), x["s"].alias("s")),
+    )
+    together = windows.groupBy("doc_id", "row", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.array_distinct(F.flatten(F.collect_set(cells))).alias("cells"),
+        F.collect_set(F.struct("item_at", (F.col("asked") == F.col("said")).alias("same"))).alias("hits"),
+        F.first("windows").alias("windows"),
+    )
+    shared = F.size(F.filter("cells", lambda x: ~x["t"].startswith("#") | (x["a"] == x["s"])))
+    judged = together.select("doc_id", "item_id", "windows", (shared >= MIN_SHARED).alias("fits"), F.explode("hits").alias("hit"))
+    return judged.where(F.col("fits") | F.col("hit.same")).select("doc_id", "item_id", "hit.item_at", "windows")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFrame:
     """Documents (doc_id, text) that hold a question of ``benchmark`` (item_id, text).
 
@@ -116,13 +136,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     said = (
         texts.withColumn("key", key)
         .join(places, "key")
-        .select("doc_id", "places", _template_words(F.col("text")).alias("template"), _plain_words(F.col("text")).alias("words"))
-        .select("doc_id", "words", "template", F.explode("places").alias("at"))
-        .select("doc_id", _window(F.col("template"), F.col("at")).alias("template"), _window(F.col("words"), F.col("at")).alias("said"))
+        .select(
+            "doc_id",
+            F.xxhash64("text").alias("row"),
+            "places",
+            _template_words(F.col("text")).alias("template"),
+            _plain_words(F.lower("text")).alias("words"),
+        )
+        .select("doc_id", "row", "words", "template", F.explode("places").alias("at"))
+        .select(
+            "doc_id", "row", "at", _window(F.col("template"), F.col("at")).alias("template"), _window(F.col("words"), F.col("at")).alias("said")
+        )
     )
+    fitting = said.join(questions, "template").where(_consistent(F.col("template"), F.col("asked"), F.col("said")))
     return (
-        said.join(questions, "template")
-        .where(_consistent(F.col("template"), F.col("asked"), F.col("said")))
+        _aligned(fitting)
         .groupBy("doc_id", "item_id", "item_at")
         .agg(F.first("windows").alias("windows"))
         .groupBy("doc_id", "item_id")
