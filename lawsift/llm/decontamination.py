@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lawsift.llm.text import WINDOW, WORD_GAP, window_hashes
+from lawsift.llm.text import WINDOW, WORD_GAP, short_window_hashes, window_hashes
 from lawsift.operators.common import bounded_broadcast
 
 # Words that aligned windows must share before other values may differ.
@@ -54,24 +54,29 @@ def _texts(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key, at, h``: the hash of every template window and its place."""
+def _windows(texts: DataFrame, key: str, short: list[int]) -> DataFrame:
+    """``key, at, h``: the hash of every template window and its place, also of windows of ``short`` lengths."""
     words = texts.select(key, _template_words(F.col("text")).alias("template"))
-    return words.select(key, F.posexplode(window_hashes(F.col("template"))).alias("at", "h"))
+    hashes = [window_hashes(F.col("template")), *(short_window_hashes(F.col("template"), n) for n in short)]
+    placed = [F.transform(h, lambda h, at: F.struct(at.alias("at"), h.alias("h"))) for h in hashes]
+    return words.select(key, F.inline(F.concat(*placed)))
 
 
-def _window(words: Column, at: Column) -> Column:
-    return F.slice(words, at + 1, WINDOW)
+def _window(words: Column, at: Column, length: Column | int = WINDOW) -> Column:
+    return F.slice(words, at + 1, length)
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Template windows of every question (item_id, text): ``item_id, item_at, h, template, asked, windows``.
 
     ``asked`` are the lower-case words behind the template. A text shorter than a window is
-    one window.
+    one window. A capital at the start of a question looks like a name where the question
+    follows other words, so its first window comes in both forms.
     """
+    inside = _template_words(F.concat(F.lit("a "), F.col("text")))
+    forms = F.array(_template_words(F.col("text")), F.slice(inside, 2, F.size(inside)))
     words = _texts(benchmark, "item_id").select(
-        "item_id", _template_words(F.col("text")).alias("all_template"), _plain_words(F.lower("text")).alias("all_words")
+        "item_id", F.explode(F.array_distinct(forms)).alias("all_template"), _plain_words(F.lower("text")).alias("all_words")
     )
     return words.select("*", F.posexplode(window_hashes(F.col("all_template"))).alias("item_at", "h")).select(
         "item_id",
@@ -80,7 +85,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         _window(F.col("all_template"), F.col("item_at")).alias("template"),
         _window(F.col("all_words"), F.col("item_at")).alias("asked"),
         F.greatest(F.size("all_template") - (WINDOW - 1), F.lit(1)).alias("windows"),
-    )
+    ).distinct()
 
 
 def _consistent(template: Column, asked: Column, said: Column) -> Column:
@@ -115,8 +120,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     """Documents (doc_id, text) that hold a question of ``benchmark`` (item_id, text).
 
     Returns ``doc_id, item_id, matched, windows``: how many of the question's windows the
-    document has. Null and empty texts match nothing; rows that share a ``doc_id`` count as
-    one document, null ids too; other columns are ignored.
+    document has. Questions shorter than a window are looked for at their own length, and
+    those of fewer than five words need the same values. Null and empty texts match
+    nothing; rows that share a ``doc_id`` count as one document, null ids too; other columns
+    are ignored.
 
     Two passes keep the rows narrow. The first joins window hashes alone and writes the
     matches to ``work_dir``, a new folder on shared storage. The second goes back to the
@@ -128,7 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     benchmark_windows(benchmark).write.parquet(f"{work_dir}/questions")
     questions = spark.read.parquet(f"{work_dir}/questions")
     hashes = bounded_broadcast(hashes=questions.select("h").distinct())["hashes"]
-    _windows(texts, "doc_id").join(hashes, "h").write.parquet(f"{work_dir}/matches")
+    short = sorted(r[0] for r in questions.select(F.size("template")).distinct().collect() if r[0] < WINDOW)
+    _windows(texts, "doc_id", short).join(hashes, "h").write.parquet(f"{work_dir}/matches")
     matches = spark.read.parquet(f"{work_dir}/matches")
 
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
@@ -144,8 +152,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
             _plain_words(F.lower("text")).alias("words"),
         )
         .select("doc_id", "row", "words", "template", F.explode("places").alias("at"))
+        .select("*", F.explode(F.array(*map(F.lit, [*short, WINDOW]))).alias("length"))
         .select(
-            "doc_id", "row", "at", _window(F.col("template"), F.col("at")).alias("template"), _window(F.col("words"), F.col("at")).alias("said")
+            "doc_id",
+            "row",
+            "at",
+            _window(F.col("template"), F.col("at"), F.col("length")).alias("template"),
+            _window(F.col("words"), F.col("at"), F.col("length")).alias("said"),
         )
     )
     fitting = said.join(questions, "template").where(_consistent(F.col("template"), F.col("asked"), F.col("said")))

@@ -34,3 +34,9 @@ def window_hashes(words: Column) -> Column:
     single = F.transform(words, lambda w: F.xxhash64(w))
     eights = let(single, lambda one: let(paired(one, 1), lambda two: let(paired(two, 2), lambda four: paired(four, 4))))
     return F.when(F.size(words) >= WINDOW, eights).otherwise(F.array(F.xxhash64(words)))
+
+
+def short_window_hashes(words: Column, length: int) -> Column:
+    """The hash of every window of ``length`` words, equal to ``window_hashes`` of a text of so few words."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - (length - 1))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, length)))
