@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, functions as F
 
 DAMPING = 0.85
-MAX_ROUNDS = 20
+MAX_ROUNDS = 200
+# Change of a host's share of distrust that still counts as movement.
 TOLERANCE = 1e-3
 # Share of distrust in a host's score above which its pages are blocked.
 BLOCK_ABOVE = 0.5
@@ -117,8 +118,8 @@ def propagate(seeds: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
 
     ``seeds`` has ``host, trust, distrust`` (start values, zero for most). Hosts without
     links keep what they start with. Every round is two joins and one aggregation on host
-    names, written to ``work_dir``, a new folder on shared storage; it ends when the scores
-    move less than a thousandth in total.
+    names, written to ``work_dir``, a new folder on shared storage; it ends when neither
+    score reaches a new host and no host's share of distrust changes by a thousandth.
     """
     spark = seeds.sparkSession
     totals = seeds.agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).first()
@@ -151,13 +152,14 @@ def propagate(seeds: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
         )
         after = spark.read.parquet(f"{work_dir}/scores-{turn}")
         old = scores.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
-        moved = after.join(old, "host", "left").agg(
-            F.sum(F.abs(F.col("trust") - F.coalesce("t", F.lit(0.0))) + F.abs(F.col("distrust") - F.coalesce("d", F.lit(0.0))))
-        ).first()[0]
+        both = after.join(old, "host", "left").fillna(0.0, ["t", "d"])
+        reached = ((F.col("trust") > 0) & (F.col("t") == 0)) | ((F.col("distrust") > 0) & (F.col("d") == 0))
+        share = F.try_divide("distrust", F.col("trust") + F.col("distrust"))
+        changed = F.abs(share - F.try_divide("d", F.col("t") + F.col("d"))) >= TOLERANCE
         scores = after
-        if (moved or 0.0) < TOLERANCE:
-            break
-    return scores
+        if both.where(reached | changed).isEmpty():
+            return scores
+    raise RuntimeError(f"host scores did not settle in {MAX_ROUNDS} rounds")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], work_dir: str) -> DataFrame:

@@ -32,3 +32,12 @@ def test_rules_then_links_decide(spark, scratch):
         8: ("org.net:80", "/a://b/c", None, "allow"),
     }
     assert hosts.judge_urls(pages.limit(0), RULES, scratch + "/none").count() == 0
+
+
+def test_distrust_travels_far_in_a_large_collection(spark, scratch):
+    """Most blocked hosts have no links, so the few linked ones hold a tiny share of all distrust."""
+    chain = ["x0.bad.org", *(f"farm{i}.net" for i in range(5))]
+    linked = [(i, f"http://{host}/", f'<a href="http://{to}/">x</a>') for i, (to, host) in enumerate(zip(chain, chain[1:]))]
+    pages = spark.createDataFrame(linked + [(100 + i, f"http://x{i}.bad.org/", "") for i in range(5000)], "page_id long, url string, html string")
+    verdicts = hosts.judge_urls(pages, RULES, scratch + "/h").where("page_id < 100").select("verdict").collect()
+    assert [r[0] for r in verdicts] == ["block"] * 5
