@@ -61,17 +61,24 @@ def fingerprint(text: str, words_per_shingle: int = SHINGLE_WORDS) -> int:
     return int(sum(1 << i for i in np.flatnonzero(2 * votes > len(hashes)).tolist()))
 
 
+def row_hash(docs: DataFrame) -> Column:
+    return F.xxhash64(*(docs[f"`{name}`"] for name in docs.columns))
+
+
 def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the 64-bit ``bits`` (as a signed long) of every row; null texts count as empty."""
+    """``doc_id``, the 64-bit ``bits`` (as a signed long) and ``row_hash`` of every row.
+
+    Null texts count as empty. ``row_hash`` is a hash of all columns of the row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fingerprint(t.as_py() or "", words_per_shingle) for t in batch.column(1)]
             signed = np.array(bits, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed), batch.column(2)], ["doc_id", "bits", "row_hash"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, bits long"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"), row_hash(docs)).mapInArrow(
+        run, "doc_id long, bits long, row_hash long"
     )
 
 
@@ -259,19 +266,22 @@ def near_duplicates(
         "bits", "first_id", F.coalesce("component", "bits").alias("component")
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named.join(smallest, "component").select("bits", "component_id").write.parquet(f"{work_dir}/groups")
+    named.join(smallest, "component").select("bits", "component", "component_id").write.parquet(f"{work_dir}/groups")
     return marked.join(spark.read.parquet(f"{work_dir}/groups"), "bits").select("doc_id", "bits", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, work_dir: str, **options: int) -> DataFrame:
-    """``docs`` with one document of every duplicate group: the one with the smallest id.
+    """``docs`` with one row of every duplicate group: one with the smallest id.
 
-    All columns are kept. Of rows that repeat the id of a kept document, one stays (a
-    fixed choice by content); rows without an id stay only if their whole group has none.
+    All columns are kept. Of several rows with that id, also equal ones, one stays (a fixed
+    choice by content); a row without an id stays only if its whole group has none. Texts
+    that share an id without being near duplicates are in different groups, so none is lost.
     """
-    groups = near_duplicates(docs, work_dir, **options)
-    groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct().write.parquet(
-        f"{work_dir}/kept"
-    )
-    kept = docs.sparkSession.read.parquet(f"{work_dir}/kept")
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["_kept_id"]), "left_semi")
+    spark = docs.sparkSession
+    near_duplicates(docs, work_dir, **options)
+    marked, groups = (spark.read.parquet(f"{work_dir}/{name}") for name in ("fingerprints", "groups"))
+    first = marked.join(groups, "bits").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first.groupBy("component").agg(F.min("row_hash").alias("_kept")).select("_kept").write.parquet(f"{work_dir}/kept")
+    kept = spark.read.parquet(f"{work_dir}/kept")
+    # Equal rows share their hash; they are combined before the shuffle.
+    return docs.withColumn("_row", row_hash(docs)).join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
