@@ -45,17 +45,30 @@ def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in vocab.items()}
 
 
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """Strings that the tokenizer file gives an id of their own wherever they stand in a text."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        added = json.load(f).get("added_tokens") or []
+    for token in added:
+        if token["lstrip"] or token["rstrip"] or token["single_word"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in added}
+
+
 class WordEncoder:
     """Token ids of whole texts, with every distinct word encoded once.
 
     Byte-level BPE never merges across a space that precedes a visible character, so a
     text's ids are the ids of its space-separated words in a row. Words live in one flat
-    id array; a text is a gather from it.
+    id array; a text is a gather from it. Texts are split at the strings of ``added`` first.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
+        self.added = added
+        longest_first = sorted(added, key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, i in ranks.items():
@@ -78,6 +91,20 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""
+        if not self.marks:
+            return self._encode_plain(texts)
+        # Plain parts and added tokens take turns.
+        split = [self.marks.split(t) for t in texts]
+        plain = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        out = []
+        for parts in split:
+            ids = [next(plain)]
+            for token in parts[1::2]:
+                ids += [np.array([self.added[token]], np.uint32), next(plain)]
+            out.append(np.concatenate(ids) if len(ids) > 1 else ids[0])
+        return out
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.index) > MEMO_WORDS:
             self.forget()
         split = [t.split(" ") for t in texts]
@@ -109,14 +136,15 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end
     """Pieces of at most ``capacity`` tokens of every document in ``docs`` (doc_id, text).
 
     A document is its text's ids followed by ``end_id``; a null or empty text is
-    ``end_id`` alone. Strings of special tokens inside a text are ordinary text. Returns
+    ``end_id`` alone. Added tokens of the file, such as special ones, keep their own id
+    inside a text. Returns
     ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit ids), one set of
     pieces for every input row, repeated rows included. Other columns are ignored.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(tokenizer_file))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((byte_ranks(tokenizer_file), added_tokens(tokenizer_file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(ranks.value)
+        encoder = WordEncoder(*vocabulary.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

@@ -73,8 +73,7 @@ def test_tokens_equal_the_tokenizer_library(spark):
 
     file = packing.default_tokenizer_file()
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
-    texts = [None, "", " ", "a  b", "don't  stop \n now ", " lead", "<|endoftext|> x", "Größe 3,5 \u00a0km\t!", "word " * 5000, "z " + "y" * 9000]
+    texts = [None, "", " ", "a  b", "don't  stop \n now ", " lead", "<|endoftext|> x", "a <|endoftext|> b", "<|endoftext|><|endoftext|>", "Größe 3,5 \u00a0km\t!", "word " * 5000, "z " + "y" * 9000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     packed = packing.pack(packing.tokenize(docs, file)).persist()
     for i, text in enumerate(texts):
