@@ -99,8 +99,9 @@ def _aligned(windows: DataFrame) -> DataFrame:
     """The matching windows (doc_id, item_id, item_at, windows) that are no chance matches.
 
     Windows that lie alike in both texts are judged together. They count if they share
-    enough words, so questions full of numbers and units are found by all their windows.
-    Otherwise only those count whose values are the same in both texts.
+    enough words and every value of the question has become the same one throughout, so
+    questions full of numbers and units are found by all their windows. Otherwise only
+    those count whose values are the same in both texts.
     """
     cells = F.transform(
         F.arrays_zip(F.col("template").alias("t"), F.col("asked").alias("a"), F.col("said").alias("s")),
@@ -112,7 +113,11 @@ def _aligned(windows: DataFrame) -> DataFrame:
         F.first("windows").alias("windows"),
     )
     shared = F.size(F.filter("cells", lambda x: ~x["t"].startswith("#") | (x["a"] == x["s"])))
-    judged = together.select("doc_id", "item_id", "windows", (shared >= MIN_SHARED).alias("fits"), F.explode("hits").alias("hit"))
+    slots = F.filter("cells", lambda x: x["t"].startswith("#"))
+    asked = F.array_distinct(F.transform(slots, lambda x: F.struct(x["t"], x["a"])))
+    mapped = F.array_distinct(F.transform(slots, lambda x: F.struct(x["t"], x["a"], x["s"])))
+    fits = (shared >= MIN_SHARED) & (F.size(asked) == F.size(mapped))
+    judged = together.select("doc_id", "item_id", "windows", fits.alias("fits"), F.explode("hits").alias("hit"))
     return judged.where(F.col("fits") | F.col("hit.same")).select("doc_id", "item_id", "hit.item_at", "windows")
 
 
