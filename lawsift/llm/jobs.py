@@ -1,6 +1,6 @@
 """Table-level jobs over a corpus folder: functions of (spark, tables_dir).
 
-They read ``documents``, ``pages``, ``labels`` and ``benchmark`` whole, apply one operator
+They read ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` whole, apply one operator
 with its production settings, and return its result. Intermediate tables go to a new
 folder under ``spark.checkpoint.dir``.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lawsift.llm import chunks, decontamination, hosts, lines, packing, quality, simhash, toxicity, warc
+from lawsift.llm import bpe, chunks, decontamination, hosts, lines, packing, quality, search, simhash, toxicity, warc, whitening
 from lawsift.session import run_dir
 from lawsift.sources.tables import table_path
 
@@ -21,6 +21,10 @@ URL_RULES = [
     hosts.Rule.parse("net/fr/", "block"),
 ]
 
+WHITENED_SCHEMA = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -100,3 +104,40 @@ def remove_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that appear on ten or more sites."""
     docs = read(spark, tables_dir, "documents")
     return lines.remove_boilerplate(docs, run_dir(spark, "lines"), removed="removed_lines")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the token ids of every document, and of the text that they decode to."""
+    file = bpe.default_vocabulary_file()
+    decoded = bpe.decode_ids(bpe.encode_texts(read(spark, tables_dir, "documents"), file), file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the leading components, one row for each."""
+    embeddings = read(spark, tables_dir, "embeddings")
+    vectors = embeddings.select("vec_id", whitening.grid_vector(F.col("embedding")).alias("x")).where("x is not null")
+    fit = whitening.fit_whitening(vectors, run_dir(spark, "whitening"))
+    if fit is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    rows = whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))))
+    return rows.select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "col.whitened",
+        "col.explained",
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), run_dir(spark, "search"))
