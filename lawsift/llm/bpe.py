@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Characters of text encoded at once, and distinct stretches of text that a worker remembers.
-PART_CHARS = 8_000_000
-MEMO_ENTRIES = 1_000_000
+PART_CHARS = 2_000_000
+MEMO_ENTRIES = 750_000
 
 
 def character_classes() -> dict[str, str]:
@@ -114,13 +114,14 @@ class Vocabulary:
         self.shift = perfect_hash(keys)
         self.in_slot = np.zeros(len(keys), np.int64)
         self.in_slot[slots_of(keys, self.shift, len(keys))] = list(ranks.values())
+        self.column = pa.array(self.tokens, pa.large_binary())
         classes = character_classes()
         letter, number, space = classes["L"], classes["N"], classes["S"]
         self.word_pattern = (
             f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
         )
         # A space before a visible character always begins a word.
-        self.stretch_pattern = f" (?=[^{space}])"
+        self.stretch_pattern = f"(?= [^{space}])"
         self.ready = False
 
     @classmethod
@@ -152,18 +153,9 @@ class Vocabulary:
                 left, right = ids.get(token[:at]), ids.get(token[at:])
                 if left is not None and right is not None:
                     self.merged[left * self.base + right] = i
-        lengths = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
-        self.token_starts = np.concatenate([[0], np.cumsum(lengths)])
-        self.token_bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
-        self._forget()
+        self.known: dict[str, bytes] = {}
         self.ready = True
 
-    def _forget(self) -> None:
-        self.known: dict[str, bytes] = {}  # ids of words
-        self.index: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(1, np.int64)  # one more than there are stretches
-
     def merge(self, word: bytes) -> list[int]:
         """Merge neighbours, the lowest rank first and the leftmost of equals, until none can be."""
         ids = [self.of_byte[b] for b in word]
@@ -211,39 +203,31 @@ class Vocabulary:
         if new:
             encoded = self.encode_words([w.encode("utf-8") for w in new])
             known.update(zip(new, (array("i", ids).tobytes() for ids in encoded), strict=True))
-        ids = [b"".join([known[w] for w in words]) for words in split]
-        self.index.update(zip(stretches, range(len(self.index), len(self.index) + len(stretches)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum([len(i) // 4 for i in ids])])
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
+        for stretch, words in zip(stretches, split, strict=True):
+            if len(words) != 1:
+                known[stretch] = b"".join([known[w] for w in words])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (with a last entry for the end)."""
         if not self.ready:
             self._prepare()
-        if len(self.index) > MEMO_ENTRIES:
-            self._forget()
-        # Every stretch but a text's first has lost the space that it begins with.
+        if len(self.known) > MEMO_ENTRIES:
+            self.known.clear()
+        known = self.known
         split = [self.stretches.split(t) for t in texts]
-        stretches = [" " + s if at else s for parts in split for at, s in enumerate(parts)]
-        new = dict.fromkeys(s for s in stretches if s not in self.index)
+        new = dict.fromkeys(s for parts in split for s in parts if s not in known)
         if new:
             self._learn(list(new))
-        at = np.fromiter(map(self.index.__getitem__, stretches), np.int64, len(stretches))
-        first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[np.concatenate([[0], np.cumsum([len(parts) for parts in split], dtype=np.int64)])]
-
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in a row, and where each id's bytes start (with a last entry for the end)."""
-        if not self.ready:
-            self._prepare()
-        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.tokens)):
-            raise ValueError(f"ids must lie between 0 and {len(self.tokens) - 1}")
-        first = self.token_starts[ids]
-        sizes = self.token_starts[ids.astype(np.int64) + 1] - first
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return self.token_bytes[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])], ends
+        ids = [b"".join(map(known.__getitem__, parts)) for parts in split]
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+        return np.frombuffer(b"".join(ids), np.int32), ends
+
+    def decode(self, ids: pa.Array, counts: np.ndarray) -> pa.Array:
+        """The bytes of every text, given all ids in a row and how many belong to each text."""
+        tokens = self.column.take(ids)
+        _, starts, data = tokens.buffers()
+        ends = np.frombuffer(starts, np.int64)[np.concatenate([[0], np.cumsum(counts)])]
+        return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), data])
 
 
 def parts_of(texts: list[str], limit: int = PART_CHARS) -> Iterator[tuple[int, int]]:
@@ -290,13 +274,8 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
         vocabulary = Vocabulary.shared(state.value)
         for batch in batches:
             lists = batch.column(1)
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
             counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            text, starts = vocabulary.decode(ids)
-            ends = starts[np.concatenate([[0], np.cumsum(counts)])].astype(np.int64)
-            decoded = pa.Array.from_buffers(
-                pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(text))]
-            )
+            decoded = vocabulary.decode(lists.flatten(), counts)
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

@@ -1,6 +1,7 @@
 """Byte-level BPE against the ``tiktoken`` library, and exact round trips."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
@@ -32,7 +33,7 @@ def test_ids_equal_the_library(vocabulary, library, text):
     ids, starts = vocabulary.encode([text, "", text])
     expected = library.encode_ordinary(text)
     assert ids.tolist() == expected * 2 and starts.tolist() == [0, len(expected), len(expected), 2 * len(expected)]
-    assert vocabulary.decode(ids)[0].tobytes().decode() == text * 2
+    assert vocabulary.decode(pa.array(ids), np.diff(starts)).to_pylist() == [text.encode(), b"", text.encode()]
 
 
 def test_every_token_has_its_own_slot(vocabulary):
