@@ -8,6 +8,7 @@ input, so small vectorised helpers run inside the tasks:
 * ``anchor_slots`` -- the parsed ``num`` of every ``artblock`` element (expat).
 * ``splice_fragments`` -- the ordered fold that inserts each fragment after the first
   ``artblock`` anchor whose ``num`` equals the fragment's slot.
+* ``text_sources`` -- the text of the spliced document, each stretch with the part it came from.
 
 Everything around them -- link resolution, fragment building, ordering, grouping per
 article -- is ordinary DataFrame work.
@@ -17,6 +18,10 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left, bisect_right
+from collections.abc import Container, Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 from xml.parsers import expat
 
 import pandas as pd
@@ -42,23 +47,19 @@ _MARKUP = re.compile(
     """,
     re.S | re.X,
 )
-# Start tags of anchors only. Valid as a search when the document holds no comments,
-# CDATA sections or processing instructions, where '<artblock' could appear as text.
-_ANCHOR_START = re.compile(
-    r"""<artblock(?=[\s/>])(?P<attrs>(?:\s+[^\s=/>]+\s*=\s*(?:"[^"]*"|'[^']*'))*)\s*(?P<empty>/?)>"""
-)
-_OPAQUE = ("<!--", "<![CDATA[", "<?")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)\s*=\s*(?:"([^"]*)"|'([^']*)')""")
 _REFERENCE = re.compile(r"&(#x[0-9A-Fa-f]+|#[0-9]+|lt|gt|amp|apos|quot);")
 _PREDEFINED = {"lt": "<", "gt": ">", "amp": "&", "apos": "'", "quot": '"'}
-_INTEGER = re.compile(r"[+-]?[0-9]+")
+# Sign and digits without leading zeros. Slots have at most 18 digits; longer numbers match none.
+_INTEGER = re.compile(r"([+-]?)0*([0-9]{1,18})")
 
 
 def _resolve(value: str) -> str:
     def one(m: re.Match) -> str:
         ref = m.group(1)
         if ref.startswith("#"):
-            code = int(ref[2:], 16) if ref.startswith("#x") else int(ref[1:])
+            # A reference may be padded with any number of zeros.
+            code = int(ref[2:].lstrip("0") or "0", 16) if ref.startswith("#x") else int(ref[1:].lstrip("0") or "0")
             return chr(code) if code <= sys.maxunicode else "\ufffd"
         return _PREDEFINED[ref]
 
@@ -87,52 +88,150 @@ def slot_number(attrs: str) -> int | None:
         return _SLOTS[attrs]
     value = attribute_value(attrs, ANCHOR_ATTRIBUTE)
     if value is not None:
-        value = value.strip(" \t\r\n")
-        value = int(value) if _INTEGER.fullmatch(value) else None
+        number = _INTEGER.fullmatch(value.strip(" \t\r\n"))
+        value = int(number[1] + number[2]) if number else None
     if len(_SLOTS) >= _SLOTS_MAX:
         _SLOTS.clear()
     _SLOTS[attrs] = value
     return value
 
 
-def _element_end(doc: str, after: int) -> int | None:
-    """Offset just past the end tag closing an element whose start tag ends at ``after``."""
-    depth = 1
-    for m in _MARKUP.finditer(doc, after):
-        if m.group("start") is not None:
-            if not m.group("empty"):
-                depth += 1
-        elif m.group("end") is not None:
-            depth -= 1
-            if depth == 0:
-                return m.end()
-    return None
+class Anchor(NamedTuple):
+    """The first element of a text that has a slot number, with its offsets."""
 
+    slot: int
+    start: int
+    end: int
 
-def anchor_end(doc: str, num: int) -> int | None:
-    """Offset just past the first ``artblock`` element (document order) whose num equals ``num``."""
-    if not any(marker in doc for marker in _OPAQUE):
-        # Fast path: jump from anchor to anchor instead of visiting every tag.
-        for m in _ANCHOR_START.finditer(doc):
-            if slot_number(m.group("attrs")) == num:
-                return m.end() if m.group("empty") else _element_end(doc, m.end())
-        return None
-    for m in _MARKUP.finditer(doc):
-        if m.group("start") == ANCHOR_ELEMENT and slot_number(m.group("attrs")) == num:
-            return m.end() if m.group("empty") else _element_end(doc, m.end())
-    return None
 
+def first_anchors(text: str, slots: Container[int]) -> list[Anchor]:
+    """The first anchor of every number in ``slots``, in document order, from one scan."""
+    if f"<{ANCHOR_ELEMENT}" not in text:
+        return []
+    found: dict[int, Anchor] = {}
+    open_elements: list[Anchor | None] = []
+    for m in _MARKUP.finditer(text):
+        if m["start"] is not None:
+            slot = slot_number(m["attrs"]) if m["start"] == ANCHOR_ELEMENT else None
+            anchor = None
+            if slot is not None and slot in slots and slot not in found:
+                anchor = found[slot] = Anchor(slot, m.start(), m.end())
+            if not m["empty"]:
+                open_elements.append(anchor)
+        elif m["end"] is not None:
+            anchor = open_elements.pop() if open_elements else None
+            if anchor is not None:
+                found[anchor.slot] = anchor._replace(end=m.end())
+    return list(found.values())
+
+
+class Piece:
+    """A stretch of a composed document that is never split again.
+
+    ``place`` grows along the document, so two pieces are compared without walking it.
+    """
+
+    __slots__ = ("text", "source", "place", "next")
 
-def splice(doc: str, fragments) -> tuple[str, list[int]]:
+    def __init__(self, text: str, source: int | None):
+        self.text, self.source, self.place, self.next = text, source, 0, None
+
+
+# Distance between the places of neighbouring pieces: room for hundreds of halvings.
+_ROOM = 1 << 512
+
+
+class Composition:
+    """A document that grows by insertions after anchors.
+
+    Every text is scanned once, when it comes in, and cut where insertions may follow: at the
+    ends of its first anchors. An insertion then links new pieces in, and for every slot the
+    anchor that stands first is known, so it costs no search of the document.
+    """
+
+    def __init__(self, text: str, slots: Container[int]):
+        self.slots = slots
+        self.first: dict[int, tuple[Piece, Piece]] = {}  # where the slot's first anchor begins and ends
+        self.head = Piece("", None)
+        self._link(self.head, text, None)
+
+    def _link(self, before: Piece, text: str, source: int | None) -> None:
+        anchors = first_anchors(text, self.slots)
+        cuts = sorted({a.end for a in anchors})
+        pieces = [Piece(text[a:b], source) for a, b in pairwise([0, *cuts, len(text)])]
+        after = before.next
+        room = (after.place - before.place if after else _ROOM * (len(pieces) + 1)) // (len(pieces) + 1)
+        if not room:
+            self._make_room()
+            room = _ROOM // (len(pieces) + 1)
+        for piece in pieces:
+            piece.place = before.place + room
+            before.next = before = piece
+        before.next = after
+        for a in anchors:
+            begins, ends = pieces[bisect_right(cuts, a.start)], pieces[bisect_left(cuts, a.end)]
+            known = self.first.get(a.slot)
+            if known is None or begins.place < known[0].place:
+                self.first[a.slot] = begins, ends
+
+    def _make_room(self) -> None:
+        piece, place = self.head, 0
+        while piece:
+            piece.place = place
+            piece, place = piece.next, place + _ROOM
+
+    def insert(self, slot: int | None, text: str, source: int) -> bool:
+        """Put ``text`` right after the first anchor with this number; False if there is none."""
+        anchor = self.first.get(slot)
+        if anchor is None:
+            return False
+        self._link(anchor[1], text, source)
+        return True
+
+    def pieces(self) -> Iterator[Piece]:
+        piece = self.head.next
+        while piece:
+            yield piece
+            piece = piece.next
+
+
+def compose(doc: str, fragments: Sequence[tuple[int | None, str | None]]) -> tuple[Composition, list[int]]:
     """Apply ``(num, text)`` fragments in order; return the document and unplaced indexes."""
-    unplaced = []
-    for i, (num, text) in enumerate(fragments):
-        at = anchor_end(doc, num) if num is not None else None
-        if at is None:
-            unplaced.append(i)
-            continue
-        doc = doc[:at] + (text or "") + doc[at:]
-    return doc, unplaced
+    document = Composition(doc, {num for num, _ in fragments if num is not None})
+    unplaced = [i for i, (num, text) in enumerate(fragments) if not document.insert(num, text or "", i)]
+    return document, unplaced
+
+
+def splice(doc: str, fragments: Sequence[tuple[int | None, str | None]]) -> tuple[str, list[int]]:
+    """The text of the document after all fragments, and the indexes of unplaced ones."""
+    document, unplaced = compose(doc, fragments)
+    return "".join(piece.text for piece in document.pieces()), unplaced
+
+
+def text_by_source(document: Composition) -> list[tuple[str, int | None]]:
+    """The character data of a composed document, each stretch with the fragment it came from.
+
+    The whole document is parsed, so entities, CDATA and line ends read as they do for any
+    XML reader. Data that runs on across an insertion is divided where the insertion starts
+    or ends; only verbatim data can, since every fragment is well-formed by itself.
+    """
+    pieces = list(document.pieces())
+    data = [piece.text.encode("utf-8") for piece in pieces]
+    ends = list(accumulate(map(len, data), initial=len("<r>")))[1:]
+    found: list[tuple[str, int | None]] = []
+
+    def on_text(text: str) -> None:
+        at, rest = parser.CurrentByteIndex, text.encode("utf-8")
+        while rest:
+            piece = bisect_right(ends, at)
+            size = ends[piece] - at
+            found.append((rest[:size].decode("utf-8"), pieces[piece].source))
+            at, rest = at + size, rest[size:]
+
+    parser = expat.ParserCreate("utf-8")
+    parser.CharacterDataHandler = on_text
+    parser.Parse(b"".join([b"<r>", *data, b"</r>"]), True)
+    return found
 
 
 def is_well_formed_text(text: str | None) -> bool | None:
@@ -184,19 +283,47 @@ SPLICE_RESULT = T.StructType(
 )
 
 
+def _slotted(nums, texts) -> list[tuple[int | None, str | None]]:
+    return [] if nums is None else list(zip((None if pd.isna(n) else int(n) for n in nums), texts, strict=True))
+
+
 @F.pandas_udf(SPLICE_RESULT)
 def _splice_udf(docs: pd.Series, nums: pd.Series, texts: pd.Series) -> pd.DataFrame:
-    contents, unplaced = [], []
-    for doc, ns, ts in zip(docs, nums, texts):
+    done = [(None, None) if doc is None else splice(doc, _slotted(ns, ts)) for doc, ns, ts in zip(docs, nums, texts, strict=True)]
+    return pd.DataFrame(done, columns=["content", "unplaced"])
+
+
+TEXT_SOURCES = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("start", T.IntegerType()),
+            T.StructField("text", T.StringType()),
+            T.StructField("part_module", T.IntegerType()),
+            T.StructField("part_id", T.LongType()),
+        ]
+    )
+)
+
+
+@F.pandas_udf(TEXT_SOURCES)
+def _text_sources_udf(docs: pd.Series, nums: pd.Series, texts: pd.Series, modules: pd.Series, ids: pd.Series) -> pd.Series:
+    def one(doc, ns, ts, part_modules, part_ids) -> list[dict] | None:
         if doc is None:
-            contents.append(None)
-            unplaced.append(None)
-            continue
-        pairs = [] if ns is None else list(zip((None if pd.isna(n) else int(n) for n in ns), ts))
-        out, missed = splice(doc, pairs)
-        contents.append(out)
-        unplaced.append(missed)
-    return pd.DataFrame({"content": contents, "unplaced": unplaced})
+            return None
+        document, _ = compose(doc, _slotted(ns, ts))
+
+        def part(stretch: tuple[str, int | None]) -> tuple[int | None, int | None]:
+            source = stretch[1]
+            return (None, None) if source is None else (int(part_modules[source]), int(part_ids[source]))
+
+        start, out = 0, []
+        for (module, part_id), stretches in groupby(text_by_source(document), part):
+            text = "".join(t for t, _ in stretches)
+            out.append({"start": start, "text": text, "part_module": module, "part_id": part_id})
+            start += len(text)
+        return out
+
+    return pd.Series([one(*row) for row in zip(docs, nums, texts, modules, ids, strict=True)], dtype=object)
 
 
 def well_formed(text: Column) -> Column:
@@ -218,3 +345,13 @@ def splice_fragments(doc: Column, fragments: Column) -> Column:
     nums = F.transform(fragments, lambda f: f["num"])
     texts = F.transform(fragments, lambda f: f["fragment"])
     return _splice_udf(doc, nums, texts)
+
+
+def text_sources(doc: Column, fragments: Column) -> Column:
+    """The text of ``doc`` after the fold, as stretches that share a source, in order.
+
+    ``fragments`` is an ordered ``array<struct<num, module_to, id_to, fragment>>``. Returns
+    ``array<struct<start, text, part_module, part_id>>``; the part is null for the
+    document's own text and ``start`` counts the characters before the stretch.
+    """
+    return _text_sources_udf(doc, *[fragments[name] for name in ("num", "fragment", "module_to", "id_to")])

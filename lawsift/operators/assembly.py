@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lawsift.functions import xml as XML
 
@@ -269,13 +269,17 @@ def malformed_fragments(fragments: DataFrame) -> DataFrame:
     return with_fragment_validity(fragments).where(~F.col("well_formed")).select(*FRAGMENT_COLUMNS)
 
 
-def fragment_lists(fragments: DataFrame) -> DataFrame:
-    """Per article: whether every fragment is well-formed, and the slotted ones in order."""
+def fragment_lists(fragments: DataFrame, *more: Column) -> DataFrame:
+    """Per article: whether every fragment is well-formed, and the slotted ones in order.
+
+    ``more`` are further aggregates to compute over an article's fragments.
+    """
     checked = with_fragment_validity(fragments)
     entry = F.struct(*FRAGMENT_ORDER, "fragment")
     return checked.groupBy(*ROOT_KEY).agg(
         F.bool_and("well_formed").alias("fragments_ok"),
         F.array_sort(F.collect_list(F.when(F.col("num").isNotNull(), entry))).alias("fragments"),
+        *more,
     )
 
 
@@ -318,6 +322,17 @@ def assembled_documents(status: DataFrame) -> DataFrame:
     return spliced(status).select(*ROOT_KEY, F.col("result.content").alias("content"))
 
 
+def text_sources(status: DataFrame) -> DataFrame:
+    """The text of every assembled article in stretches, each with the part that it came from.
+
+    The part is null for the article's own text. The stretches of an article, in the order of
+    ``start``, make up its whole text.
+    """
+    accepted = status.where(F.col("reason").isNull())
+    stretches = XML.text_sources(F.col("start"), ordered_fragment_list(accepted))
+    return accepted.select(*ROOT_KEY, F.inline(stretches))
+
+
 def unplaced_fragments(status: DataFrame) -> DataFrame:
     """Fragments that found no anchor when their turn came, counted per path target."""
     missed = spliced(status).select(

@@ -97,6 +97,11 @@ def unplaced_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unplaced_fragments(_status(tables(spark, tables_dir)))
 
 
+def article_text_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which part every stretch of an assembled article's text came from."""
+    return A.text_sources(_status(tables(spark, tables_dir)))
+
+
 def assembled_document_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final length, fragments applied and unplaced per assembled article."""
     return A.assembled_document_sizes(_status(tables(spark, tables_dir)))

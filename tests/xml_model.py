@@ -28,6 +28,30 @@ def model_anchor_slots(doc: str) -> list[str]:
 
 def model_splice_with_misses(doc: str, fragments) -> tuple[str, list[int]]:
     """The spliced document and the positions of fragments that found no anchor."""
+    root, misses = _spliced_tree(doc, fragments)
+    return "".join(n.toxml() for n in root.childNodes), misses
+
+
+def model_text_sources(doc: str, fragments) -> list[tuple[str, int | None]]:
+    """Text of the spliced document, neighbouring characters of one fragment joined."""
+    out = []
+
+    def walk(node, source):
+        for n in node.childNodes:
+            inner = getattr(n, "source", source)
+            if n.nodeType in (n.TEXT_NODE, n.CDATA_SECTION_NODE) and n.data:
+                if out and out[-1][1] == inner:
+                    out[-1] = (out[-1][0] + n.data, inner)
+                else:
+                    out.append((n.data, inner))
+            elif n.nodeType == n.ELEMENT_NODE:
+                walk(n, inner)
+
+    walk(_spliced_tree(doc, fragments)[0], None)
+    return out
+
+
+def _spliced_tree(doc: str, fragments):
     tree = _dom(doc)
     root = tree.documentElement
     misses = []
@@ -46,8 +70,9 @@ def model_splice_with_misses(doc: str, fragments) -> tuple[str, list[int]]:
         nodes = [tree.importNode(n, True) for n in _dom(text).documentElement.childNodes]
         after = target.nextSibling
         for n in nodes:
+            n.source = pos
             target.parentNode.insertBefore(n, after)
-    return "".join(n.toxml() for n in root.childNodes), misses
+    return root, misses
 
 
 def canonical(text: str):
