@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from lawsift.llm.bpe import Vocabulary
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -29,6 +31,14 @@ MEMO_WORDS = 1_500_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space that is part of a longer run of white space; such texts are encoded whole.
 _LONG_SPACE = re.compile(r" (?:\s|\Z)")
+# The library's matcher gives up on very long runs of white space. Texts with longer runs than this
+# are encoded without it.
+MAX_SPACE = 50_000
+_SPACE = re.compile(r"\s{64,}")
+
+
+def _has_huge_space(text: str) -> bool:
+    return len(text) > MAX_SPACE and any(m.end() - m.start() > MAX_SPACE for m in _SPACE.finditer(text))
 
 
 def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
@@ -69,6 +79,7 @@ class WordEncoder:
         self.added = added
         longest_first = sorted(added, key=len, reverse=True)
         self.marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
+        self.ranks, self.merger = ranks, None
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, i in ranks.items():
@@ -104,7 +115,13 @@ class WordEncoder:
             out.append(np.concatenate(ids) if len(ids) > 1 else ids[0])
         return out
 
+    def _encode_spacious(self, text: str) -> np.ndarray:
+        self.merger = self.merger or Vocabulary(self.ranks)
+        return self.merger.encode([text])[0].astype(np.uint32)
+
     def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        if any(map(_has_huge_space, texts)):
+            return [self._encode_spacious(t) if _has_huge_space(t) else self._encode_plain([t])[0] for t in texts]
         if len(self.index) > MEMO_WORDS:
             self.forget()
         split = [t.split(" ") for t in texts]
@@ -136,7 +153,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end
     """Pieces of at most ``capacity`` tokens of every document in ``docs`` (doc_id, text).
 
     A document is its text's ids followed by ``end_id``; a null or empty text is
-    ``end_id`` alone. Added tokens of the file, such as special ones, keep their own id
+    ``end_id`` alone. Texts of any length are encoded whole; one must fit in a worker. Added tokens of the file, such as special ones, keep their own id
     inside a text. Returns
     ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit ids), one set of
     pieces for every input row, repeated rows included. Other columns are ignored.

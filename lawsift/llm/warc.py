@@ -29,7 +29,6 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_MAX_HEAD = 1 << 20
 
 ARCHIVE_SCHEMA = """
     archive string, start long, length long, kind string, reason string, record_type string,
@@ -142,7 +141,7 @@ def parse_record(data: bytes, at: int) -> tuple[Part, int]:
     line = _VERSION_LINE.match(data, at)
     if not line:
         raise Damaged("no version line")
-    head_end = data.find(b"\r\n\r\n", line.end() - 2, at + _MAX_HEAD)
+    head_end = data.find(b"\r\n\r\n", line.end() - 2)
     if head_end < 0:
         raise Damaged("unfinished header")
     headers = {}

@@ -22,6 +22,12 @@ def test_archives_round_trip(spark, scratch):
     assert {r["id"]: r["payload_bytes"] for r in rows} == {1: 22, 2: 4, 3: 4, 4: 0, 5: 0, 6: 18}
 
 
+def test_long_urls_stay_in_archives(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a/" + "x" * 2_000_000, "one"), (2, "u", "two")], "page_id long, url string, html string")
+    path = warc.write_archives(warc.plan_records(pages, scratch + "/plan"), scratch + "/warc")
+    assert sorted((r["kind"], r["payload"]) for r in warc.read_archives(spark, path).collect()) == [("record", b"one"), ("record", b"two")]
+
+
 def record(text):
     return f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(text)}\r\n\r\n{text}\r\n\r\n".encode()
 
@@ -68,6 +74,21 @@ def test_sequences_are_filled_without_gaps(lengths, limit):
         assert filled[sequence] <= 64 and space.open <= limit
 
 
+def test_very_long_white_space_is_packed():
+    """Made-up texts that the ``tokenizers`` library encodes by the same rules, but longer."""
+    file = packing.default_tokenizer_file()
+    encoder = packing.WordEncoder(packing.byte_ranks(file), packing.added_tokens(file))
+    by_limit = [encoder.encode([t])[0].tolist() for t in ("a" + " " * 40_000 + "b", "\n" * 49_999 + " c")]
+    packing_limit, packing.MAX_SPACE = packing.MAX_SPACE, 100
+    try:
+        assert by_limit == [encoder.encode([t])[0].tolist() for t in ("a" + " " * 40_000 + "b", "\n" * 49_999 + " c")]
+    finally:
+        packing.MAX_SPACE = packing_limit
+    for text in (" " * 2_000_000, "x" + "\n" * 2_000_000 + "y"):
+        ids = encoder.encode(["short one", text])[1]
+        assert encoder.token_bytes[ids].sum() == len(text)
+
+
 def test_tokens_equal_the_tokenizer_library(spark):
     from tokenizers import Tokenizer
 
