@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, functions as F
 
 
-def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     """The smallest node reachable from every node of ``edges`` (a, b): ``node, component``.
 
     Each round links a node's larger neighbours to its smallest one, then a node's smaller
@@ -22,7 +24,7 @@ def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 60)
     current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     current.write.parquet(f"{work_dir}/edges-0")
     before = None
-    for turn in range(1, max_rounds + 1):
+    for turn in count(1):
         current = spark.read.parquet(f"{work_dir}/edges-{turn - 1}")
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -42,7 +44,5 @@ def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 60)
         if after == before:
             break
         before = after
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     nodes = done.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(done.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -177,13 +177,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     )
 
 
+def _asked_on_a_line(docs: DataFrame, leaks: DataFrame, brief: DataFrame) -> DataFrame:
+    """Ids of the documents in which a ``brief`` question (item_id, line) of their ``leaks`` fills a line."""
+    asked = leaks.join(brief, "item_id").groupBy(F.col("doc_id").alias("_leak_id")).agg(F.collect_set("line").alias("asked"))
+    lines = F.split(F.lower(docs["text"].cast("string")), "\n")
+    on_a_line = F.exists(lines, lambda line: F.array_contains(F.col("asked"), F.array_join(_plain_words(line), " ")))
+    return docs.join(asked, docs["doc_id"].cast("long").eqNullSafe(asked["_leak_id"])).where(on_a_line).select("_leak_id")
+
+
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFrame:
     """The rows of ``docs`` whose document holds no benchmark question; all columns are kept.
 
-    The ids of leaking documents are written to ``work_dir`` as well, so Spark knows their
-    number when it plans the join that drops them.
+    Questions of fewer than five words, such as "Yes.", occur by chance. They remove a
+    document only where they fill a line of it. The ids of leaking documents are written to
+    ``work_dir`` as well, so Spark knows their number when it plans the join that drops them.
     """
-    leaks = find_leaks(docs, benchmark, work_dir)
-    leaks.select(F.col("doc_id").alias("_leak_id")).distinct().write.parquet(f"{work_dir}/leaks")
-    leaks = docs.sparkSession.read.parquet(f"{work_dir}/leaks")
+    spark = docs.sparkSession
+    find_leaks(docs, benchmark, work_dir).select("doc_id", "item_id").write.parquet(f"{work_dir}/found")
+    found = spark.read.parquet(f"{work_dir}/found")
+    words = _plain_words(F.lower("text"))
+    brief = _texts(benchmark, "item_id").where(F.size(words) < MIN_SHARED).select("item_id", F.array_join(words, " ").alias("line"))
+    leaks = found.select(F.col("doc_id").alias("_leak_id"))
+    if not brief.isEmpty():
+        whole = found.join(brief, found["item_id"].eqNullSafe(brief["item_id"]), "left_anti")
+        leaks = whole.select(F.col("doc_id").alias("_leak_id")).unionByName(_asked_on_a_line(docs, found, brief))
+    leaks.distinct().write.parquet(f"{work_dir}/leaks")
+    leaks = spark.read.parquet(f"{work_dir}/leaks")
     return docs.join(leaks, docs["doc_id"].cast("long").eqNullSafe(leaks["_leak_id"]), "left_anti")

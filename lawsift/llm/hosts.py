@@ -8,12 +8,12 @@ clearly more than it is trusted.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 DAMPING = 0.85
-MAX_ROUNDS = 200
 # Change of a host's share of distrust that still counts as movement.
 TOLERANCE = 1e-3
 # Share of distrust in a host's score above which its pages are blocked.
@@ -139,7 +139,7 @@ def propagate(seeds: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     scores = first
     if steps.isEmpty():
         return scores
-    for turn in range(1, MAX_ROUNDS + 1):
+    for turn in count(1):
         given = steps.join(scores, "host").select(
             F.col("to").alias("host"),
             *(F.when(F.col("kind") == c, F.col(c) * F.col("share")).otherwise(0.0).alias(c) for c in ("trust", "distrust")),
@@ -159,7 +159,6 @@ def propagate(seeds: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
         scores = after
         if both.where(reached | changed).isEmpty():
             return scores
-    raise RuntimeError(f"host scores did not settle in {MAX_ROUNDS} rounds")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], work_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lawsift.llm.text import let
+from lawsift.operators.common import bounded_broadcast
+
 MIN_SITES = 10
 # Estimates are within 5% in more than 99.8% of cases at this sketch size (4096 buckets).
 SKETCH_LOG2 = 12
@@ -27,20 +30,27 @@ def _lines(text: Column) -> Column:
 
 
 def site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """One row per non-blank line: its key, its site and its document. Null sites are one site."""
+    """One row per non-blank line: its key, its site, and its document and place in it.
+
+    Null sites are one site. ``row`` tells texts apart that share a ``doc_id``.
+    """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(F.col("text").cast("string")).alias("row"),
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-        F.explode(_lines(F.col("text"))).alias("line"),
+        F.posexplode(_lines(F.col("text"))).alias("at", "line"),
     )
-    return rows.where(F.col("line").rlike(r"\S")).select(*_line_key(F.col("line")), "site", "doc_id")
+    return rows.where(F.col("line").rlike(r"\S")).select(*_line_key(F.col("line")), "site", "doc_id", "row", "at")
 
 
-def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def widespread_lines(lines: DataFrame, work_dir: str, min_sites: int = MIN_SITES) -> DataFrame:
     """Keys of the lines on ``min_sites`` or more distinct sites, with their first document.
 
     A line is decided by its estimate when that is further than a tenth (one site at
-    least) from the threshold, and by an exact distinct count otherwise.
+    least) from the threshold, and by an exact distinct count otherwise. Estimates are
+    written to ``work_dir``, a new folder on shared storage. The keys near the threshold
+    are broadcast after a size check, so that every task reduces its lines to one row for
+    each site before the shuffle, however common a line is.
     """
     margin = max(1.0, 0.1 * min_sites)
     spread = (
@@ -49,9 +59,11 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         .select(*LINE_KEY, "home", F.hll_sketch_estimate("sketch").alias("sites"))
         .where(F.col("sites") >= min_sites - margin)
     )
-    near = spread.where(F.col("sites") <= min_sites + margin)
+    spread.write.parquet(f"{work_dir}/spread")
+    spread = lines.sparkSession.read.parquet(f"{work_dir}/spread")
+    near = bounded_broadcast(near=spread.where(F.col("sites") <= min_sites + margin).select(*LINE_KEY))["near"]
     exact = (
-        lines.join(near.select(*LINE_KEY), LINE_KEY, "left_semi")
+        lines.join(near, LINE_KEY, "left_semi")
         .groupBy(*LINE_KEY, "site")
         .agg(F.min("doc_id").alias("home"))
         .groupBy(*LINE_KEY)
@@ -74,23 +86,26 @@ def remove_boilerplate(
     folder on shared storage.
     """
     lines = site_lines(docs, site)
-    widespread_lines(lines, min_sites).write.parquet(f"{work_dir}/widespread")
+    widespread_lines(lines, work_dir, min_sites).write.parquet(f"{work_dir}/widespread")
     widespread = docs.sparkSession.read.parquet(f"{work_dir}/widespread")
     drops = (
         lines.join(widespread.select(*LINE_KEY, "home"), LINE_KEY)
         .where(~F.col("doc_id").eqNullSafe(F.col("home")))
-        .groupBy(F.col("doc_id").alias("_drop_id"))
-        .agg(F.collect_set(F.struct(*LINE_KEY)).alias("_drops"))
+        .groupBy(F.col("doc_id").alias("_drop_id"), F.col("row").alias("_drop_row"))
+        .agg(F.collect_set("at").alias("_drops"))
     )
-    marked = docs.join(drops, docs["doc_id"].cast("long").eqNullSafe(F.col("_drop_id")), "left")
+    same_text = F.xxhash64(docs["text"].cast("string")) == F.col("_drop_row")
+    marked = docs.join(drops, docs["doc_id"].cast("long").eqNullSafe(F.col("_drop_id")) & same_text, "left")
     all_lines = _lines(docs["text"])
-    kept = F.filter(all_lines, lambda line: ~F.array_contains(F.col("_drops"), F.struct(*_line_key(line))))
-    text = F.when(F.col("_drops").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    # Places are set apart by hashing, so the work grows with the lines and not with their square.
+    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_drops"))
+    kept_lines = let(all_lines, lambda each: F.transform(kept, lambda at: F.get(each, at)))
+    text = F.when(F.col("_drops").isNull(), docs["text"]).otherwise(F.array_join(kept_lines, "\n"))
     columns = {"text": text.alias("text")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")
         columns["n_chars"] = F.when(F.col("_drops").isNull(), docs["n_chars"]).otherwise(columns["n_chars"]).alias("n_chars")
     out = [columns.get(c, docs[c]) for c in docs.columns if c != removed]
     if removed:
-        out.append(F.when(F.col("_drops").isNull(), 0).otherwise(F.size(all_lines) - F.size(kept)).alias(removed))
+        out.append(F.when(F.col("_drops").isNull(), 0).otherwise(F.size("_drops")).alias(removed))
     return marked.select(*out)
