@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lawsift.functions import xml as XML
 from lawsift.operators import assembly as A
 from lawsift.operators.common import bounded_broadcast
+from lawsift.operators.loops import loops
 from lawsift.session import run_dir
 from lawsift.sources import sinks
 from lawsift.sources.tables import ArticleTables, load_article_tables, read_written
@@ -87,6 +88,23 @@ def unindexed_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unindexed_parts(A.part_depths(_eligible(t), t.roots, run_dir(spark, "part-depths")), t.parts)
 
 
+def circular_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts whose links lead back to themselves, with the smallest part and the size of their loop."""
+    end = "struct({0} as module, {1} as id)"
+    edges = _eligible(tables(spark, tables_dir)).selectExpr(
+        f"{end.format('module_from', 'id_from')} as a", f"{end.format('module_to', 'id_to')} as b"
+    )
+    found = loops(edges, run_dir(spark, "loops"))
+    sizes = found.groupBy("loop").agg(F.count(F.lit(1)).alias("keys"))
+    return found.join(sizes, "loop").select(
+        F.col("node.module").alias("module_id"),
+        F.col("node.id").alias("id"),
+        F.col("loop.module").alias("loop_module"),
+        F.col("loop.id").alias("loop_id"),
+        "keys",
+    )
+
+
 def root_anchor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered anchors per article and slot value."""
     return A.root_anchor_inventory(tables(spark, tables_dir).roots)

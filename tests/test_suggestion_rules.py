@@ -30,7 +30,7 @@ def lookups(spark):
 
 def docs(spark, *numberings, headers=True):
     anchors = [("section", n, f"a{i}") for i, n in enumerate(numberings)] if headers else None
-    return spark.createDataFrame([(1, 1, 1, "Главное в декабре", None, T0, anchors)], DOC_SCHEMA)
+    return spark.createDataFrame([(1, 1, 1, "Обзор изменений за квартал", None, T0, anchors)], DOC_SCHEMA)
 
 
 def suggest(spark, lookups, documents):
