@@ -7,7 +7,7 @@ shuffle of the whole chain is the final de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lawsift.functions import text as X
 from lawsift.operators.common import top_k_per_group
@@ -372,3 +372,52 @@ def autocomplete_completions(suggestions: DataFrame, k: int = 10) -> DataFrame:
     prefixes = typed.select("pub_id", F.expr("substring(_folded, 1, _chars)").alias("prefix"), "search_request", "request_count")
     best = top_k_per_group(prefixes, ["pub_id", "prefix"], [F.col("request_count").desc()], k, ["search_request"])
     return best.select("pub_id", "prefix", "rank", "search_request", "request_count")
+
+
+def _without_each(text: Column) -> Column:
+    """``at, rest`` for every character of ``text``: its place, and the text without it."""
+    return F.transform(
+        F.sequence(F.lit(1), F.length(text)),
+        lambda at: F.struct(at.alias("at"), F.concat(F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1)).alias("rest")),
+    )
+
+
+def misspelt_completions(completions: DataFrame, typed: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best search phrases for each ``typed`` text (pub_id, typed), one typing error allowed.
+
+    ``completions`` is the table that ``autocomplete_completions`` makes, for at least ``k``
+    phrases. A phrase fits if one of its prefixes (not the empty one) becomes the typed text by adding, leaving out
+    or replacing one character at most; fewer ``edits`` rank first, then greater weight.
+
+    Two texts are one edit apart just if they, or what is left without one character of
+    either or both, are equal. So these remainders are joined by equality, and no typed text
+    is compared with all prefixes. A phrase among the best for a typed text is also among the
+    best for the prefix by which it fits.
+    """
+    typed = typed.select("pub_id", "typed").where(F.length("typed") > 0).distinct()
+    near = F.explode(F.array(*[F.length("typed") + n for n in (-1, 0, 1)])).alias("length")
+    prefixes = completions.where("rank = 1").select("pub_id", "prefix", F.length("prefix").alias("length"))
+    prefixes = prefixes.join(typed.select("pub_id", near).distinct(), ["pub_id", "length"], "left_semi")
+
+    def keys(text: str, less: str, more: str) -> Column:
+        """What ``text`` must share with its counterpart: all of it, or all but one character."""
+        rest = _without_each(F.col(text))
+        shared = [
+            F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(0).alias("at"), F.col(text).alias("key")) for kind in ("same", more)]),
+            F.transform(rest, lambda r: F.struct(F.lit(less).alias("kind"), F.lit(0).alias("at"), r["rest"].alias("key"))),
+            F.transform(rest, lambda r: F.struct(F.lit("other").alias("kind"), r["at"].alias("at"), r["rest"].alias("key"))),
+        ]
+        return F.inline(F.concat(*shared))
+
+    left = typed.select("pub_id", "typed", keys("typed", less="typed longer", more="prefix longer"))
+    right = prefixes.select("pub_id", "prefix", keys("prefix", less="prefix longer", more="typed longer"))
+    edits = F.min(F.when(F.col("kind") == "same", 0).otherwise(1)).alias("edits")
+    fitting = left.join(right, ["pub_id", "kind", "at", "key"]).groupBy("pub_id", "typed", "prefix").agg(edits)
+    phrases = (
+        fitting.join(completions.where(F.col("rank") <= k).drop("rank"), ["pub_id", "prefix"])
+        .groupBy("pub_id", "typed", "search_request")
+        .agg(F.min("edits").alias("edits"), F.max("request_count").alias("request_count"))
+    )
+    order = [F.col("edits").asc(), F.col("request_count").desc()]
+    best = top_k_per_group(phrases, ["pub_id", "typed"], order, k, ["search_request"])
+    return best.select("pub_id", "typed", "rank", "search_request", "request_count", "edits")
