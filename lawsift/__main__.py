@@ -1,7 +1,7 @@
 """Command line: run a job or write a report.
 
     python -m lawsift suggestions --tables DIR --out DIR [--suggestion-type 4] [--run-date 2026-12-01] [--incremental]
-    python -m lawsift assembly    --tables DIR --out DIR
+    python -m lawsift assembly    --tables DIR --out DIR [--incremental]
     python -m lawsift enrichment  --tables DIR --out DIR [--language ru]
     python -m lawsift updates     --tables DIR --out DIR
     python -m lawsift report NAME --tables DIR --out DIR
@@ -22,7 +22,7 @@ import datetime as dt
 import inspect
 import sys
 
-from lawsift.plans import assembly, enrichment, refresh, suggestions, updates
+from lawsift.plans import assembly, assembly_refresh, enrichment, refresh, suggestions, updates
 from lawsift.streaming import factoids as factoid_stream, suggestions as suggestion_stream
 
 REPORT_MODULES = (suggestions, refresh, assembly, enrichment, updates)
@@ -64,6 +64,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
             p.add_argument("--suggestion-type", type=int, default=4)
             p.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
             p.add_argument("--incremental", action="store_true", help="add only suggestions that the table lacks")
+        if name == "assembly":
+            p.add_argument("--incremental", action="store_true", help="rebuild only articles that changes since the last such run reach")
         if name == "enrichment":
             p.add_argument("--language", default="ru")
     for name in ("stream-suggestions", "stream-updates"):
@@ -100,6 +102,10 @@ def main(argv: list[str] | None = None, spark=None) -> str:
             incremental=args.incremental,
         )
         return f"{run.count} suggestions in {run.suggestions_path}"
+    if args.command == "assembly" and args.incremental:
+        run = assembly_refresh.next_run(spark, args.out)
+        assembly_refresh.refresh_articles(spark, assembly.tables(spark, args.tables), args.out, run)
+        return f"articles of run {run} in {args.out}"
     if args.command == "assembly":
         run = assembly.run_assembly_job(spark, args.tables, args.out)
         return f"assembled articles and rejects in {run.outcome_path}"

@@ -115,3 +115,9 @@ def rejected_articles(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """``outcome, articles, run``: how many articles each run built, deleted and newly rejected."""
     return read_written(spark, f"{out_dir}/history", HISTORY)
+
+
+def next_run(spark: SparkSession, out_dir: str) -> int:
+    """The number for the next run: one more than the last run that changed anything."""
+    last = run_history(spark, out_dir).agg(F.max("run")).first()[0]
+    return (last or 0) + 1

@@ -59,3 +59,4 @@ def test_change_that_no_article_sees_builds_nothing(spark, scratch):
     R.refresh_articles(spark, tables("<p>new</p>", (9, 1, 1, 1, 99, 1, 1)), scratch, 2)
     assert [tuple(r) for r in R.current_articles(spark, scratch).collect()] == [(1, 1, '<artblock num="1"/><p>3</p><p>2</p>', 1)]
     assert R.run_history(spark, scratch).where("run = 2").count() == 0
+    assert R.next_run(spark, scratch) == 2 and R.next_run(spark, scratch + "/new") == 1

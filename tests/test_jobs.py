@@ -70,6 +70,7 @@ def test_command_line(spark, sf0001, scratch):
 
     assert "suggestions in" in main(["suggestions", "--tables", sf0001, "--out", scratch + "/s"], spark=spark)
     assert "rejects in" in main(["updates", "--tables", sf0001, "--out", scratch + "/u"], spark=spark)
+    assert "run 1 in" in main(["assembly", "--incremental", "--tables", sf0001, "--out", scratch + "/a"], spark=spark)
     out = main(["report", "link_hub_fanout", "--tables", sf0001, "--out", scratch + "/r"], spark=spark)
     assert spark.read.parquet(scratch + "/r/link_hub_fanout").count() > 0 and "link_hub_fanout" in out
 
