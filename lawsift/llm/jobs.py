@@ -36,11 +36,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages as WARC archives, equal payloads once, and list what reading them back gives."""
+    """Write all pages as WARC archives, equal payloads once, and list what reading them back gives.
+
+    Bytes that hold no valid record are logged beside the archives (``log/kind=gap``).
+    """
     folder = run_dir(spark, "archives")
     records = warc.plan_records(read(spark, tables_dir, "pages"), folder)
     path = warc.write_archives(records, f"{folder}/warc")
-    found = warc.read_archives(spark, path, payloads=False).where("kind = 'record'")
+    found = warc.log_archives(spark, path, f"{folder}/log").where("kind = 'record'")
     return found.select(
         warc.page_of(F.col("record_id")).alias("page_id"),
         "payload_bytes",

@@ -287,6 +287,17 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return files.select("path", "content").mapInArrow(run, ARCHIVE_SCHEMA)
 
 
+def log_archives(spark: SparkSession, path: str, log: str) -> DataFrame:
+    """Read all archives in ``path`` once and log what they hold to the table ``log``, without payloads.
+
+    Records and quarantined gaps are partitions of it (``kind``), so gaps can be looked up at
+    any time: archive, position, length and reason. Returns the table.
+    """
+    read_archives(spark, path, payloads=False).drop("payload").write.partitionBy("kind").parquet(log)
+    schema = ARCHIVE_SCHEMA.replace("payload_bytes long, payload binary", "payload_bytes long")
+    return spark.read.schema(schema).parquet(log)
+
+
 def page_of(identifier: Column) -> Column:
     """The page id in a record's identifier; null if it names none."""
     return F.nullif(F.regexp_extract(identifier, r"^<urn:page:(-?[0-9]+)>$", 1), F.lit("")).cast("long")

@@ -49,6 +49,20 @@ def test_salvage_skips_damage_and_reports_it():
     assert list(warc.read_archive(b"")) == []
 
 
+def test_gaps_of_damaged_archives_are_logged(spark, scratch):
+    """An archive corrupted on purpose, and an intact one, through Spark's reader."""
+    os.mkdir(f"{scratch}/warc")
+    for name, parts in (("a", [record("first"), record("second")[:-9], record("third")]), ("b", [record("fourth")])):
+        with open(f"{scratch}/warc/{name}.warc", "wb") as f:
+            f.write(b"".join(parts))
+    log = warc.log_archives(spark, f"{scratch}/warc", f"{scratch}/log")
+    assert log.where("kind = 'record'").count() == 3
+    (gap,) = log.where("kind = 'gap'").collect()
+    assert gap["archive"].endswith("a.warc") and (gap["start"], gap["length"]) == (len(record("first")), len(record("second")) - 9) and gap["reason"]
+    os.mkdir(f"{scratch}/empty")
+    assert warc.log_archives(spark, f"{scratch}/empty", f"{scratch}/none").count() == 0
+
+
 # Made-up turns full of pieces of the template's own control strings.
 PIECES = st.lists(st.sampled_from(["\\", "</turn>", "\n", "### ", "### User: ", "Assistant", ": ", "x", "é"])).map("".join)
 
