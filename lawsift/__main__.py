@@ -7,9 +7,15 @@
     python -m lawsift report NAME --tables DIR --out DIR
     python -m lawsift stream-suggestions --inbox DIR --tables DIR --out DIR --checkpoint DIR [--catch-up]
     python -m lawsift stream-updates     --inbox DIR --out DIR --checkpoint DIR [--catch-up]
+    python -m lawsift stream-history     --inbox DIR --out DIR --checkpoint DIR [--catch-up]
+    python -m lawsift replay      --messages DIR --out DIR
 
 The streams process Parquet files as they land in ``--inbox``; started again with the same
 checkpoint they go on where they stopped. ``--catch-up`` ends them when no file is left.
+Factoid messages may come from Kafka instead: ``--topic NAME --servers HOST:PORT`` in place of
+``--inbox``. ``stream-history`` writes the table of versions when it has caught up. ``replay``
+applies corrected messages, Parquet files with the columns of the topic, to what ``updates``
+or ``stream-updates`` left in ``--out``.
 ``report`` writes any report of ``lawsift.plans`` (for example ``unmatched_headings``
 or ``link_hub_fanout``) as Parquet. The session takes the cluster's usual Spark
 settings (``spark-defaults.conf``, ``spark-submit --conf``); jobs write under ``--out``.
@@ -22,8 +28,9 @@ import datetime as dt
 import inspect
 import sys
 
-from lawsift.plans import assembly, assembly_refresh, enrichment, refresh, suggestions, updates
-from lawsift.streaming import factoids as factoid_stream, suggestions as suggestion_stream
+from lawsift import schemas
+from lawsift.plans import assembly, assembly_refresh, enrichment, factoid_history, refresh, suggestions, updates
+from lawsift.streaming import factoid_history as history_stream, factoids as factoid_stream, suggestions as suggestion_stream
 
 REPORT_MODULES = (suggestions, refresh, assembly, enrichment, updates)
 
@@ -68,11 +75,18 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
             p.add_argument("--incremental", action="store_true", help="rebuild only articles that changes since the last such run reach")
         if name == "enrichment":
             p.add_argument("--language", default="ru")
-    for name in ("stream-suggestions", "stream-updates"):
+    p = sub.add_parser("replay")
+    p.add_argument("--messages", required=True, help="folder with corrected messages")
+    p.add_argument("--out", required=True, help="folder that holds the tables of the update job")
+    for name in ("stream-suggestions", "stream-updates", "stream-history"):
         p = sub.add_parser(name)
-        p.add_argument("--inbox", required=True, help="folder in which files with new rows land")
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument("--inbox", help="folder in which files with new rows land")
         if name == "stream-suggestions":
             p.add_argument("--tables", required=True, help="folder with the lookup tables")
+        else:
+            source.add_argument("--topic", help="Kafka topic to read instead of a folder")
+            p.add_argument("--servers", help="Kafka bootstrap servers of the topic")
         p.add_argument("--out", required=True)
         p.add_argument("--checkpoint", required=True, help="folder that keeps the stream's progress")
         p.add_argument("--trigger", default=factoid_stream.DEFAULT_TRIGGER, help="time between batches")
@@ -82,7 +96,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("name", choices=reports, metavar="NAME", help="one of: " + ", ".join(reports))
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if getattr(args, "topic", None) and not args.servers:
+        parser.error("--topic needs --servers")
+    return args
 
 
 def main(argv: list[str] | None = None, spark=None) -> str:
@@ -114,16 +131,25 @@ def main(argv: list[str] | None = None, spark=None) -> str:
     if args.command == "updates":
         tables = updates.run_update_job(spark, args.tables, args.out)
         return f"factoid table in {tables.factoids}, rejects in {tables.rejects}"
+    if args.command == "replay":
+        tables = updates.update_tables(args.out)
+        updates.replay_repaired(spark.read.schema(schemas.FACTOID_MESSAGES).parquet(args.messages), tables)
+        return f"factoid table in {tables.factoids}, remaining rejects in {tables.rejects}"
     if args.command.startswith("stream-"):
         when = {"trigger_interval": args.trigger, "available_now": args.catch_up}
         if args.command == "stream-suggestions":
             docs = suggestion_stream.read_document_files(spark, args.inbox)
             query, out = suggestion_stream.start_suggestions(docs, args.tables, args.out, args.checkpoint, **when)
         else:
-            messages = factoid_stream.read_message_files(spark, args.inbox)
-            query, out = factoid_stream.start_updates(messages, args.out, args.checkpoint, **when)
+            if args.topic:
+                messages = factoid_stream.read_message_topic(spark, args.servers, args.topic)
+            else:
+                messages = factoid_stream.read_message_files(spark, args.inbox)
+            start = history_stream.start_history if args.command == "stream-history" else factoid_stream.start_updates
+            query, out = start(messages, args.out, args.checkpoint, **when)
         query.awaitTermination()
-        return f"stream ended; tables in {', '.join(out)}"
+        written = [*out, factoid_history.write_history(spark, args.out)] if args.command == "stream-history" else out
+        return f"stream ended; tables in {', '.join(written)}"
     path = f"{args.out.rstrip('/')}/{args.name}"
     find_report(args.name)(spark, args.tables).write.mode("overwrite").parquet(path)
     return f"{args.name} in {path}"

@@ -101,3 +101,27 @@ DUPLICATE_DELIVERIES_SQL = """
 SELECT msg_partition, msg_offset, count(*) AS deliveries,
        count(DISTINCT (msg_key, msg_value, msg_ts)) = 1 AS identical
 FROM factoid_messages GROUP BY msg_partition, msg_offset HAVING count(*) > 1"""
+
+FACTOID_HISTORY_SQL = (
+    _with(CLASSIFIED)
+    + """,
+placed AS (
+  SELECT *, row_number() OVER w AS n,
+         kind IS DISTINCT FROM lag(kind) OVER w OR text IS DISTINCT FROM lag(text) OVER w
+           OR value IS DISTINCT FROM lag(value) OVER w AS differs
+  FROM records WINDOW w AS (PARTITION BY factoid_id ORDER BY msg_offset, msg_partition, pos)
+),
+numbered AS (
+  SELECT *, CAST(sum(CASE WHEN n = 1 OR differs THEN 1 ELSE 0 END) OVER (PARTITION BY factoid_id ORDER BY n) AS INTEGER) AS version
+  FROM placed
+),
+versions AS (
+  SELECT factoid_id, version, arg_min(struct_pack(kind, text, value, msg_partition, msg_offset, msg_ts), n) AS f,
+         count(*) AS records
+  FROM numbered GROUP BY factoid_id, version
+)
+SELECT factoid_id, version, f.kind AS kind, f.text AS text, f.value AS value, records, f.msg_partition AS msg_partition,
+       f.msg_offset AS msg_offset, f.msg_ts AS changed_at,
+       lead(f.msg_ts) OVER (PARTITION BY factoid_id ORDER BY version) AS replaced_at
+FROM versions"""
+)

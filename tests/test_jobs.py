@@ -83,3 +83,16 @@ def test_update_stream_from_the_command_line(spark, sf0001, scratch):
     main(["stream-updates", *folders, "--catch-up"], spark)
     got = updates.current_factoids(spark, f"{scratch}/out/factoids")
     assert_same_rows(got, sf0001, updates_sql.FACTOID_STATE_SQL)
+
+
+def test_history_and_replay_from_the_command_line(spark, sf0001, scratch):
+    from lawsift.__main__ import main
+
+    read_table(spark, sf0001, "factoid_messages").write.parquet(f"{scratch}/inbox")
+    folders = ["--inbox", f"{scratch}/inbox", "--out", f"{scratch}/history", "--checkpoint", f"{scratch}/checkpoint"]
+    main(["stream-history", *folders, "--catch-up"], spark)
+    assert_same_rows(spark.read.parquet(f"{scratch}/history/versions"), sf0001, updates_sql.FACTOID_HISTORY_SQL)
+    main(["updates", "--tables", sf0001, "--out", f"{scratch}/updates"], spark)
+    # The rejected messages come back as they were, so all of them stay rejected.
+    main(["replay", "--messages", f"{scratch}/inbox", "--out", f"{scratch}/updates"], spark)
+    assert_same_rows(updates.written_rejects(spark, f"{scratch}/updates/rejects"), sf0001, updates_sql.FACTOID_REJECTS_SQL)
