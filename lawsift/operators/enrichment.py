@@ -17,6 +17,10 @@ from lawsift.operators.common import top_k_per_group
 DOCUMENT_KEY = ["module_id", "doc_id"]
 STAT_KEY = ["module_id", "doc_id", "language", "pub_id"]
 POPULARITY_ATTRIBUTE = "pub_popular"
+FACTOIDS_ATTRIBUTE = "factoids"
+FACTOID_FIELDS = ["factoid_id", "kind", "text", "value"]
+# Messages about a document have this before its module and id in their key: doc:15:4711.
+DOCUMENT_MESSAGES = "doc:"
 
 Enricher = Callable[[DataFrame, str], DataFrame]
 
@@ -105,6 +109,30 @@ def pub_popularity_enricher(stats: DataFrame, pubs: DataFrame, fill: float | Non
     return enrich_step
 
 
+def factoid_enricher(factoids: DataFrame) -> Enricher:
+    """Enricher that sets ``factoids``: what is currently known about a document, by ``factoid_id``.
+
+    ``factoids`` has one row per factoid with the ``msg_key`` of the message it came from.
+    Keys that name no document are dropped before grouping, however many factoids they have.
+    Factoids are the same in every language.
+    """
+
+    def enrich_step(docs: DataFrame, language: str) -> DataFrame:
+        require_columns(docs)
+        about = F.concat(F.lit(DOCUMENT_MESSAGES), F.col("module_id").cast("string"), F.lit(":"), F.col("doc_id").cast("string"))
+        listed = (
+            factoids.where(F.col("msg_key").startswith(DOCUMENT_MESSAGES))
+            .groupBy(F.col("msg_key").alias("_about"))
+            .agg(F.sort_array(F.collect_list(F.struct(*FACTOID_FIELDS))).alias(FACTOIDS_ATTRIBUTE))
+        )
+        none = F.array().cast(listed.schema[FACTOIDS_ATTRIBUTE].dataType)
+        keyed = docs.drop(FACTOIDS_ATTRIBUTE).withColumn("_about", about)
+        found = keyed.join(listed, "_about", "left").drop("_about")
+        return found.withColumn(FACTOIDS_ATTRIBUTE, F.coalesce(FACTOIDS_ATTRIBUTE, none))
+
+    return enrich_step
+
+
 def enrich(docs: DataFrame, enrichers: list[Enricher], language: str) -> DataFrame:
     """Run enrichers outermost first; each inner step overwrites what it sets."""
     return reduce(lambda df, step: step(df, language), enrichers, docs)

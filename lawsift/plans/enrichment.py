@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lawsift.operators import enrichment as E
 from lawsift.operators.common import bounded_broadcast
+from lawsift.operators.law_index import indexed_law_documents
+from lawsift.plans import updates
 from lawsift.session import run_dir
 from lawsift.sources import sinks
 from lawsift.sources.tables import read_table
@@ -76,3 +78,31 @@ def enrich_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the enrichment job for 'ru' and return the documents it wrote."""
     path = run_enrichment_job(spark, tables_dir, run_dir(spark, "enrichment"))
     return spark.read.parquet(path).select("module_id", "doc_id", E.POPULARITY_ATTRIBUTE)
+
+
+SEARCH_DOCUMENT_COLUMNS = [
+    *E.DOCUMENT_KEY, "group_id", "doc_name", "valid_from", "header_anchors", E.POPULARITY_ATTRIBUTE, E.FACTOIDS_ATTRIBUTE,
+]
+
+
+def run_search_document_job(spark: SparkSession, tables_dir: str, out_dir: str, language: str = DEFAULT_LANGUAGE) -> str:
+    """Bring the factoid table in ``out_dir`` up to date and write the search document of every indexed document.
+
+    A search document is the latest version of a law document that was not removed since,
+    with its popularity in ``language`` and its current factoids.
+    """
+    docs = indexed_law_documents(read_table(spark, tables_dir, "law_documents"), read_table(spark, tables_dir, "law_removals"))
+    out = updates.run_update_job(spark, tables_dir, out_dir)
+    messages = read_table(spark, tables_dir, "factoid_messages")
+    factoids = updates.with_message_keys(updates.current_factoids(spark, out.factoids), messages, E.DOCUMENT_MESSAGES)
+    steps = [
+        E.pub_popularity_enricher(_stats(spark, tables_dir), read_table(spark, tables_dir, "pubs")),
+        E.factoid_enricher(factoids),
+    ]
+    found = E.enrich(docs, steps, language).select(*SEARCH_DOCUMENT_COLUMNS)
+    return sinks.write_table(found, f"{out_dir}/search_documents")
+
+
+def build_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the search-document job for 'ru' and return the documents it wrote."""
+    return spark.read.parquet(run_search_document_job(spark, tables_dir, run_dir(spark, "search-documents")))

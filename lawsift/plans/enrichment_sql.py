@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from lawsift.plans.updates_sql import FACTOID_STATE_SQL
+
 FIRSTS = """
 firsts AS (
   SELECT module_id, doc_id, language, pub_id, min(ord) AS first_ord,
@@ -60,3 +62,25 @@ FROM (SELECT *, row_number() OVER (PARTITION BY pub_id, language
       FROM firsts WHERE popular IS NOT NULL AND NOT isnan(popular)) t
 WHERE rank <= 10"""
 )
+
+BUILD_SEARCH_DOCUMENTS_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT ON (module_id, doc_id) * FROM law_documents ORDER BY module_id, doc_id, indexed_at DESC
+),
+indexed AS (
+  SELECT * FROM latest l
+  WHERE NOT EXISTS (SELECT 1 FROM law_removals r
+                    WHERE r.module_id = l.module_id AND r.doc_id = l.doc_id AND r.removed_at >= l.indexed_at)
+),
+popular AS ({ENRICH_DOCUMENTS_SQL}),
+state AS ({FACTOID_STATE_SQL}),
+keys AS (SELECT DISTINCT msg_partition, msg_offset, msg_key FROM factoid_messages),
+known AS (
+  SELECT msg_key, list(struct_pack(factoid_id, kind, text, value) ORDER BY factoid_id) AS factoids
+  FROM state JOIN keys USING (msg_partition, msg_offset) GROUP BY msg_key
+)
+SELECT i.module_id, i.doc_id, i.group_id, i.doc_name, i.valid_from, i.header_anchors, p.pub_popular,
+       coalesce(k.factoids, []) AS factoids
+FROM indexed i
+JOIN popular p ON p.module_id = i.module_id AND p.doc_id = i.doc_id
+LEFT JOIN known k ON k.msg_key = 'doc:' || i.module_id || ':' || i.doc_id"""

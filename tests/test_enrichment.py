@@ -16,6 +16,7 @@ CASES = [
     ("stats_coverage_by_language", P.stats_coverage_by_language, Q.STATS_COVERAGE_BY_LANGUAGE_SQL),
     ("publication_popularity_summary", P.publication_popularity_summary, Q.PUBLICATION_POPULARITY_SUMMARY_SQL),
     ("enrich_documents", P.enrich_documents, Q.ENRICH_DOCUMENTS_SQL),
+    ("build_search_documents", P.build_search_documents, Q.BUILD_SEARCH_DOCUMENTS_SQL),
     ("top_documents_per_publication", P.top_documents_per_publication, Q.TOP_DOCUMENTS_PER_PUBLICATION_SQL),
 ]
 
@@ -139,3 +140,16 @@ def test_two_phase_top_k_matches_a_single_sort(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:7]
         want += [(g, v, i, rank + 1) for rank, (_, v, i) in enumerate(members)]
     assert sorted((r.g, r.v, r.id, r.rank) for r in got) == sorted(want)
+
+
+def test_order_of_enrichers_does_not_matter(spark):
+    """Made-up factoids under the keys of a document, of a missing one, of none and of something else."""
+    docs = spark.createDataFrame([(1, 10, "old"), (1, 11, "old")], "module_id int, doc_id long, factoids string")
+    keys = ["doc:1:10", "doc:1:10", "doc:9:9", "doc:1:010", "rates", None]
+    rows = [(9 - i, "k", None, float(i), key) for i, key in enumerate(keys)]
+    factoids = spark.createDataFrame(rows, "factoid_id long, kind string, text string, value double, msg_key string")
+    pubs = spark.createDataFrame([(1,)], "pub_id int")
+    steps = [E.factoid_enricher(factoids), E.pub_popularity_enricher(_stats(spark, [(1, 1, 11, "ru", 1, 2.0)]), pubs)]
+    for chain in (steps, steps[::-1]):
+        got = {r.doc_id: ([tuple(f) for f in r.factoids], r.pub_popular) for r in E.enrich(docs, chain, "ru").collect()}
+        assert got == {10: ([(8, "k", None, 1.0), (9, "k", None, 0.0)], [None, None]), 11: ([], [None, 2.0])}
