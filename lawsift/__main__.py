@@ -29,10 +29,10 @@ import inspect
 import sys
 
 from lawsift import schemas
-from lawsift.plans import assembly, assembly_refresh, enrichment, factoid_history, refresh, suggestions, updates
+from lawsift.plans import article_search, assembly, assembly_refresh, enrichment, factoid_history, refresh, suggestions, updates
 from lawsift.streaming import factoid_history as history_stream, factoids as factoid_stream, suggestions as suggestion_stream
 
-REPORT_MODULES = (suggestions, refresh, assembly, enrichment, updates)
+REPORT_MODULES = (suggestions, refresh, assembly, article_search, enrichment, updates)
 
 
 def is_report(fn) -> bool:

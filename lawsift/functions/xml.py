@@ -9,6 +9,7 @@ input, so small vectorised helpers run inside the tasks:
 * ``splice_fragments`` -- the ordered fold that inserts each fragment after the first
   ``artblock`` anchor whose ``num`` equals the fragment's slot.
 * ``text_sources`` -- the text of the spliced document, each stretch with the part it came from.
+* ``character_data`` -- the text of a document, with tags as control characters (expat).
 
 Everything around them -- link resolution, fragment building, ordering, grouping per
 article -- is ordinary DataFrame work.
@@ -34,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ANCHOR_ELEMENT = "artblock"
 ANCHOR_ATTRIBUTE = "num"
+# Stands for a tag in the text of an article; XML allows no such character in text.
+TAG = "\x01"
 
 # Markup of a well-formed document. Text never contains '<', so every '<' starts one of
 # these; quoted attribute values may hold '>' and are matched whole.
@@ -234,6 +237,17 @@ def text_by_source(document: Composition) -> list[tuple[str, int | None]]:
     return found
 
 
+def text_between_tags(content: str) -> str:
+    """The character data of well-formed content, with ``TAG`` wherever a tag stands."""
+    found: list[str] = []
+    parser = expat.ParserCreate()
+    parser.CharacterDataHandler = found.append
+    parser.StartElementHandler = lambda name, attrs: found.append(TAG)
+    parser.EndElementHandler = lambda name: found.append(TAG)
+    parser.Parse("<r>" + content + "</r>", True)
+    return "".join(found)
+
+
 def is_well_formed_text(text: str | None) -> bool | None:
     """Whether ``'<r>' + text + '</r>'`` parses as XML 1.0 with predefined entities only."""
     if text is None:
@@ -265,6 +279,11 @@ def anchor_slots_of(text: str | None) -> list[str] | None:
     return found
 
 
+@F.pandas_udf(T.StringType())
+def _text_between_tags_udf(contents: pd.Series) -> pd.Series:
+    return contents.map(text_between_tags, na_action="ignore")
+
+
 @F.pandas_udf(T.BooleanType())
 def _well_formed_udf(texts: pd.Series) -> pd.Series:
     return texts.map(is_well_formed_text, na_action="ignore").astype("boolean")
@@ -331,6 +350,11 @@ def well_formed(text: Column) -> Column:
     return _well_formed_udf(text)
 
 
+def character_data(content: Column) -> Column:
+    """The text of well-formed XML content, entities resolved and tags as control characters."""
+    return _text_between_tags_udf(content)
+
+
 def anchor_slots(text: Column) -> Column:
     """Array of the parsed ``num`` values of every ``artblock`` in well-formed text."""
     return _anchor_slots_udf(text)
