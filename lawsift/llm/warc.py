@@ -27,6 +27,12 @@ RECORD_END = "\r\n\r\n"
 VERSION = b"WARC/1.1"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
+# An archive is read whole, so its size is bounded. Records that are too large for as many as
+# MAX_RECORDS in a file go to files with an eighth of that number, and so on.
+MAX_RECORDS = 4096
+MAX_ARCHIVE_BYTES = 256 << 20
+_STEP = 8
+
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 
@@ -93,8 +99,32 @@ def _uri(url: Column) -> Column:
     return url
 
 
-def write_archives(records: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", max_records: int = 5000) -> str:
-    """Write planned records as WARC files under ``path``, at most ``max_records`` in each.
+def _files_by_size(records: DataFrame, max_records: int, max_bytes: int) -> list[tuple[int, Column]]:
+    """Numbers of records for a file, each with the condition on the records that it suits."""
+    # A character of the url takes up to four bytes, or three if percent-encoded.
+    stored = F.when(F.col("refers_to").isNull(), F.octet_length("payload")).otherwise(0).cast("long")
+    size = stored + 3 * F.coalesce(F.octet_length("url"), F.lit(0)) + 1024
+    counts = [max_records]
+    while counts[-1] > 1:
+        counts.append(max(counts[-1] // _STEP, 1))
+    fits = F.lit(counts[-1])
+    for n in reversed(counts[:-1]):
+        fits = F.when(size * n <= max_bytes, n).otherwise(fits)
+    found = sorted(records.select(fits.alias("n")).distinct().collect())
+    return [(n, fits == n) for (n,) in found] or [(max_records, F.lit(True))]
+
+
+def write_archives(
+    records: DataFrame,
+    path: str,
+    date: str = "2000-01-01T00:00:00Z",
+    max_records: int = MAX_RECORDS,
+    max_bytes: int = MAX_ARCHIVE_BYTES,
+) -> str:
+    """Write planned records as WARC files in folders under ``path``.
+
+    A file has at most ``max_records`` records and ``max_bytes`` bytes, unless a single
+    record is larger. Records of similar size share files; each size that occurs is one pass.
 
     Spark's text writer puts the bytes down: each row is a record without the two line
     ends that close it, and those are the writer's line separator. So archives go through
@@ -117,7 +147,9 @@ def write_archives(records: DataFrame, path: str, date: str = "2000-01-01T00:00:
     ]
     head = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))  # absent lines are null and left out
     record = F.concat(head.cast("binary"), body).cast("string").alias("value")
-    records.select(record).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", max_records).text(path)
+    for n, suits in _files_by_size(records, max_records, max_bytes):
+        writer = records.where(suits).select(record).write.option("lineSep", RECORD_END)
+        writer.option("maxRecordsPerFile", n).text(f"{path}/by-{n}")
     return path
 
 
@@ -133,7 +165,11 @@ class Part(NamedTuple):
 
 
 class Damaged(ValueError):
-    """The bytes at a position are not a valid record."""
+    """The bytes at a position are not a valid record; the next one can start at ``after``, if that is known."""
+
+    def __init__(self, reason: str, after: int | None = None):
+        super().__init__(reason)
+        self.after = after
 
 
 def parse_record(data: bytes, at: int) -> tuple[Part, int]:
@@ -163,7 +199,9 @@ def parse_record(data: bytes, at: int) -> tuple[Part, int]:
     algorithm, _, digest = headers.get("warc-payload-digest", "").partition(":")
     if algorithm == "sha1" and headers.get("warc-type") != "revisit":
         if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise Damaged("payload does not match its digest")
+            # Where another record follows, the length was right, and what the payload holds is no record.
+            bounded = end + 4 == len(data) or _VERSION_LINE.match(data, end + 4)
+            raise Damaged("payload does not match its digest", end + 4 if bounded else None)
     return Part(at, end + 4 - at, "record", None, headers, payload), end + 4
 
 
@@ -176,7 +214,7 @@ def read_plain(data: bytes) -> Iterator[Part]:
             part, after = parse_record(data, at)
         except Damaged as failed:
             reason = reason or str(failed)
-            following = _VERSION_LINE.search(data, at + 1)
+            following = _VERSION_LINE.search(data, failed.after or at + 1)
             at = following.start() if following else len(data)
             continue
         if at > gap:

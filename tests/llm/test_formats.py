@@ -28,6 +28,31 @@ def test_long_urls_stay_in_archives(spark, scratch):
     assert sorted((r["kind"], r["payload"]) for r in warc.read_archives(spark, path).collect()) == [("record", b"one"), ("record", b"two")]
 
 
+def test_archives_are_bounded_by_bytes(spark, scratch):
+    """Made-up pages of very different sizes, one of them larger than an archive should be."""
+    sizes = [10] * 300 + [3_000] * 40 + [40_000] * 9 + [500_000]
+    pages = spark.createDataFrame([(i, "u", f"{i}".ljust(n, "x")) for i, n in enumerate(sizes)], "page_id long, url string, html string")
+    records = warc.plan_records(pages.coalesce(1), scratch + "/plan")
+    path = warc.write_archives(records, scratch + "/warc", max_records=100, max_bytes=120_000)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("length").collect()
+    assert sorted(f["length"] for f in files)[-2] <= 120_000 and len(files) < 40
+    read = warc.read_archives(spark, path).select("kind", warc.page_of("record_id").alias("id"), "payload_bytes").collect()
+    assert sorted((r["id"], r["payload_bytes"]) for r in read if r["kind"] == "record") == list(enumerate(sizes))
+    path = warc.write_archives(records.limit(0), scratch + "/none")
+    assert warc.read_archives(spark, path).count() == 0
+
+
+def test_records_inside_damaged_payloads_are_none():
+    """An archive corrupted on purpose: the damaged record's payload quotes a whole record."""
+    digest = "WARC-Payload-Digest: sha1:" + "A" * 32
+    quoted = record("quoted")
+    outer = f"WARC/1.1\r\nWARC-Type: resource\r\n{digest}\r\nContent-Length: {len(quoted)}\r\n\r\n".encode() + quoted + b"\r\n\r\n"
+    for rest in ([], [record("next")]):
+        parts = list(warc.read_archive(b"".join([record("first"), outer, *rest])))
+        assert [p.payload for p in parts if p.kind == "record"] == [b"first", b"next"][: 1 + len(rest)]
+        assert [p.length for p in parts if p.kind == "gap"] == [len(outer)]
+
+
 def record(text):
     return f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(text)}\r\n\r\n{text}\r\n\r\n".encode()
 
