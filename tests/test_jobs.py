@@ -1,5 +1,7 @@
 """The job runners as a user calls them: outputs land where they should and add up."""
 
+import pytest
+
 from lawsift.plans import assembly, enrichment, suggestions, suggestions_sql, updates, updates_sql
 from lawsift.sources.tables import read_table
 from oracle import assert_same_rows
@@ -96,3 +98,14 @@ def test_history_and_replay_from_the_command_line(spark, sf0001, scratch):
     # The rejected messages come back as they were, so all of them stay rejected.
     main(["replay", "--messages", f"{scratch}/inbox", "--out", f"{scratch}/updates"], spark)
     assert_same_rows(updates.written_rejects(spark, f"{scratch}/updates/rejects"), sf0001, updates_sql.FACTOID_REJECTS_SQL)
+
+
+def test_a_topic_replaces_the_inbox():
+    from lawsift.__main__ import parse_args
+
+    rest = ["--out", "o", "--checkpoint", "c"]
+    args = parse_args(["stream-history", "--topic", "factoids", "--servers", "broker:9092", *rest])
+    assert (args.inbox, args.topic, args.servers) == (None, "factoids", "broker:9092")
+    for wrong in (["--topic", "factoids"], [], ["--topic", "factoids", "--inbox", "i"]):
+        with pytest.raises(SystemExit):
+            parse_args(["stream-updates", *wrong, *rest])
