@@ -41,3 +41,11 @@ def test_equals_trying_every_phrase(spark, sf0001):
     got = [tuple(r) for r in S.misspelt_completions(P.autocomplete_completions(spark, sf0001), table).collect()]
     want = brute_force(phrases, typed)
     assert len(got) == len(want) and set(got) == want
+
+
+def test_only_prefixes_that_share_a_half_are_compared(spark):
+    rows = [(1, text, 1, text, 5) for text in ("abcdef", "abcxyz", "uvwdef", "qrstuv", "ghijkl")]
+    completions = spark.createDataFrame(rows, "pub_id int, prefix string, rank int, search_request string, request_count long")
+    typed = spark.createDataFrame([(1, "abcdef")], "pub_id int, typed string")
+    _, near = S.similar_halves(completions, typed)
+    assert {r["text"] for r in near.collect()} == {"abcdef", "abcxyz", "uvwdef"}
