@@ -64,7 +64,7 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
     """The classifier learned from the labels of all but the held-out documents."""
     labels = read(spark, tables_dir, "labels")
-    return toxicity.fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))), run_dir(spark, "toxicity"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -224,3 +224,15 @@ def test_classifier_on_held_out_inflections(spark):
     right = sum((scores[i] >= toxicity.CUTOFF) == bad for i, (_, bad) in enumerate(held))
     assert right >= 0.95 * len(held)
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == len(held) + len(ODD)
+
+
+def test_classifier_learns_from_every_labelled_text(spark):
+    """Of thousands of toxic texts, only the last by the hash of their id have a certain invented insult."""
+    ids = spark.range(7200).select("id", F.xxhash64("id").alias("h"), (F.col("id") % 2).alias("toxic")).orderBy("h").collect()
+    bad = [r["id"] for r in ids if r["toxic"]]
+    rare = set(bad[2600:])
+    texts = [" ".join([*prose(i, 6).split(), *(["zzrarequark" if i in rare else "vvusualquark"] if i % 2 else [])]) for i in range(7200)]
+    model = toxicity.train_model(texts, [i % 2 for i in range(7200)])
+    docs = documents(spark, [prose(9000 + i, 6) + (" zzrarequark" if i % 2 else "") for i in range(40)])
+    scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", toxicity.toxicity_score(docs, model).alias("s")).collect()}
+    assert sum((score >= toxicity.CUTOFF) == (i % 2 == 1) for i, score in scores.items()) >= 38
